@@ -18,8 +18,8 @@ def parse_date(s, formats: list[str] | str) -> Column:
     """Parse text with the first format that fits; failure gives missing."""
     fmts = [formats] if isinstance(formats, str) else formats
     x = col(s)
-    return F.coalesce(*[F.try_to_date(x, F.lit(f)) for f in fmts]) if len(fmts) > 1 \
-        else F.try_to_date(x, F.lit(fmts[0]))
+    return F.coalesce(*[F.try_to_date(x, f) for f in fmts]) if len(fmts) > 1 \
+        else F.try_to_date(x, fmts[0])
 
 
 def parse_mdy(s) -> Column:
@@ -29,7 +29,7 @@ def parse_mdy(s) -> Column:
     """
     x = F.trim(col(s))
     ok = x.rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")
-    return F.when(ok, F.try_to_date(x, F.lit("M/d/yyyy")))
+    return F.when(ok, F.try_to_date(x, "M/d/yyyy"))
 
 
 def parse_datetime(s, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
