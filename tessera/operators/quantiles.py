@@ -80,7 +80,7 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
                     .otherwise(F.element_at(arr, idx.cast("int"))))
         a, b = order_stat(lo_rank), order_stat(hi_rank)
         outs.append(F.when(F.col("__n") > 0, a + frac * (b - a)).alias(names[i]))
-    result = red.select(*by, F.col("__n").cast("long").alias(count_name), *outs)
+    result = red.select(*by, F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias(count_name), *outs)
     return result
 
 

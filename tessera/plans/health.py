@@ -396,3 +396,92 @@ def diabetes_permutation_importance(spark: SparkSession, data_dir: str, repeats:
     g = d.groupBy("column", "base_auc").agg(F.avg("drop").alias("mean_drop"), F.stddev_pop("drop").alias("sd_drop"))
     return g.select(F.col("column").alias("feature"), "base_auc", "mean_drop", "sd_drop",
                     F.row_number().over(Window.orderBy(F.col("mean_drop").desc(), "column")).cast("int").alias("rank"))
+
+
+# ---------------------------------------------------------------- trees
+ORIGINAL_UNITS = NUMERIC
+
+
+def diabetes_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 10, seed: int = 17) -> DataFrame:
+    """Gini decision tree (depth at most 10) as a node table, thresholds of counts in original units."""
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from tessera.operators.classify import tree_nodes
+    prep = prep_for(spark, data_dir)
+    tr = prepared(spark, data_dir, prep).where("split = 'train'").select("label", array_to_vector("features").alias("fv"))
+    model = DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=max_depth, impurity="gini",
+                                   maxBins=64, seed=seed).fit(tr)
+    names = prep.feature_names()
+    rows = []
+    for nd in tree_nodes(model._java_obj):
+        fi = nd["feature_index"]
+        feat, src, thr = (None, None, None)
+        if fi is not None:
+            feat, src, _ = names[fi]
+            thr = nd["threshold"]
+            if feat in ORIGINAL_UNITS:
+                thr = thr * prep.sd[feat] + prep.mean[feat]
+        rows.append((nd["node_id"], nd["parent_id"], nd["depth"], feat, src, thr, nd["n"], nd["positive_share"]))
+    return spark.createDataFrame(rows, "node_id int, parent_id int, depth int, feature string, source string, "
+                                       "threshold double, n long, positive_share double")
+
+
+def diabetes_forest_ablation(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = 23) -> DataFrame:
+    """Random forest of 500 trees, and the AUC lost when each raw column is set to its training median or mode.
+
+    All 20 ablated copies of the test rows are stacked and scored by one
+    forest transform; AUCs come from one grouped aggregation.
+    """
+    from pyspark.ml.classification import RandomForestClassifier
+    prep = prep_for(spark, data_dir)
+    data = prepared(spark, data_dir, prep)
+    tr = data.where("split = 'train'").select("label", array_to_vector("features").alias("fv"))
+    forest = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, featureSubsetStrategy="sqrt",
+                                    impurity="gini", maxDepth=30, maxBins=32, minInstancesPerNode=1, bootstrap=True,
+                                    subsamplingRate=1.0, seed=seed).fit(tr)
+    test = data.where("split = 'test'")
+    variants = spark.createDataFrame([("__base",)] + [(c,) for c in RAW_FEATURES], "variant string")
+    stacked = test.crossJoin(F.broadcast(variants))
+    over = {c: F.when(F.col("variant") == c, F.lit(float(prep.fill[c]))).otherwise(F.col(c).cast("double")) for c in RAW_FEATURES}
+    stacked = stacked.withColumn("fv", array_to_vector(prep.transform(stacked, "f", over)))
+    scored = forest.transform(stacked.select("variant", "label", "fv")) \
+        .withColumn("score", vector_to_array("probability")[1])
+    auc = evaluate.roc_auc(scored, "label", "score", by=["variant"])
+    base = auc.where(F.col("variant") == "__base").select(F.col("auc").alias("base_auc"))
+    ab = auc.where(F.col("variant") != "__base").crossJoin(F.broadcast(base))
+    out = ab.select(F.col("variant").alias("feature"), "base_auc", F.col("auc").alias("ablated_auc"),
+                    (F.col("base_auc") - F.col("auc")).alias("drop"))
+    return out.withColumn("rank", F.row_number().over(Window.orderBy(F.col("drop").desc(), "feature")).cast("int"))
+
+
+# ---------------------------------------------------------------- SVM and perceptron
+def diabetes_svm_calibrated(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 29) -> DataFrame:
+    """Linear SVM (squared hinge, C = 1) with sigmoid calibration over five stratified folds."""
+    from tessera.operators.classify import platt_fit, svm_squared_hinge_folds
+    prep = prep_for(spark, data_dir)
+    data = prepared(spark, data_dir, prep)
+    p = len(prep.feature_names())
+    tr = kfold(data.where("split = 'train'"), "respondent_id", folds, seed, by=["label"]).select("respondent_id", "features", "label", "fold")
+    w = svm_squared_hinge_folds(tr, folds, p)
+
+    def decision(m):
+        return F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(float(x)) for x in w[m, :p]]), lambda a, b: a * b),
+                           F.lit(float(w[m, p])), lambda acc, t: acc + t)
+    held = tr.withColumn("s", F.coalesce(*[F.when(F.col("fold") == m, decision(m)) for m in range(folds)]))
+    ab = platt_fit(held, "fold")
+    te = data.where("split = 'test'")
+    probs = [1.0 / (1.0 + F.exp(F.lit(float(ab[m][0])) * decision(m) + F.lit(float(ab[m][1])))) for m in range(folds)]
+    prob = sum(probs, F.lit(0.0)) / folds
+    return te.select("respondent_id", "label", prob.alias("probability"), (prob >= 0.5).cast("int").alias("predicted"))
+
+
+def diabetes_perceptron(spark: SparkSession, data_dir: str, seed: int = 31) -> DataFrame:
+    """Class-weighted perceptron (constant rate 0.01, no penalty), scoring test respondents."""
+    from tessera.operators.classify import perceptron
+    prep = prep_for(spark, data_dir)
+    data = prepared(spark, data_dir, prep)
+    cw = {r["label"]: r["weight"] for r in class_balance_weights(spark, data_dir).collect()}
+    p = len(prep.feature_names())
+    w, _ = perceptron(data.where("split = 'train'"), p, cw, eta=0.01, seed=seed)
+    s = F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(float(x)) for x in w[:p]]), lambda a, b: a * b),
+                    F.lit(float(w[p])), lambda acc, t: acc + t)
+    return data.where("split = 'test'").select("respondent_id", "label", s.alias("score"), (s > 0).cast("int").alias("predicted"))
