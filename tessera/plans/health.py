@@ -437,7 +437,8 @@ def diabetes_forest_ablation(spark: SparkSession, data_dir: str, trees: int = 50
     tr = data.where("split = 'train'").select("label", array_to_vector("features").alias("fv"))
     forest = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, featureSubsetStrategy="sqrt",
                                     impurity="gini", maxDepth=30, maxBins=32, minInstancesPerNode=1, bootstrap=True,
-                                    subsamplingRate=1.0, seed=seed).fit(tr)
+                                    subsamplingRate=1.0, seed=seed, maxMemoryInMB=2048, cacheNodeIds=True,
+                                    checkpointInterval=10).fit(tr)
     test = data.where("split = 'test'")
     variants = spark.createDataFrame([("__base",)] + [(c,) for c in RAW_FEATURES], "variant string")
     stacked = test.crossJoin(F.broadcast(variants))
@@ -485,3 +486,64 @@ def diabetes_perceptron(spark: SparkSession, data_dir: str, seed: int = 31) -> D
     s = F.aggregate(F.zip_with(F.col("features"), F.array(*[F.lit(float(x)) for x in w[:p]]), lambda a, b: a * b),
                     F.lit(float(w[p])), lambda acc, t: acc + t)
     return data.where("split = 'test'").select("respondent_id", "label", s.alias("score"), (s > 0).cast("int").alias("predicted"))
+
+
+# ---------------------------------------------------------------- networks
+def _net_frames(spark, data_dir, holdout: float, seed: int):
+    from tessera.functions.hashing import hash_uniform
+    d = prepared(spark, data_dir).select(F.col("respondent_id").alias("key"), "split", F.col("label").cast("double").alias("y"),
+                                         F.col("features").alias("x"), "bmi")
+    tr = d.where("split = 'train'").withColumn("u", hash_uniform(f"{seed}:holdout", "key"))
+    return tr.where(F.col("u") >= holdout), tr.where(F.col("u") < holdout), d.where("split = 'test'")
+
+
+SWEEP = [(0, "none"), (1, "relu"), (1, "sigmoid"), (1, "linear")]
+
+
+def diabetes_network_sweep(spark: SparkSession, data_dir: str, seed: int = 41, max_epochs: int = 100) -> DataFrame:
+    """Class-weighted feed-forward classifiers over depth and activation, ranked by test AUC."""
+    from tessera.operators.neural import NetConfig, evaluate_net, train_network
+    cw = {r["label"]: r["weight"] for r in class_balance_weights(spark, data_dir).collect()}
+    train, valid, test = _net_frames(spark, data_dir, 0.1, seed)
+    p = len(prep_for(spark, data_dir).feature_names())
+    rows = []
+    for layers, act in SWEEP:
+        cfg = NetConfig(hidden=[64] * layers, activation=act if layers else "linear", batch_norm=layers > 0,
+                        dropout=0.2 if layers else 0.0, class_weight=cw)
+        st, _, epochs, _, _ = train_network(train, valid, cfg, p, max_epochs=max_epochs, patience=8, monitor="auc", seed=seed)
+        rows.append((layers, act, epochs, float(evaluate_net(test, st, cfg)["auc"])))
+    out = spark.createDataFrame(rows, "hidden_layers int, activation string, epochs_run int, test_auc double")
+    return out.withColumn("rank", F.row_number().over(Window.orderBy(F.col("test_auc").desc(), "hidden_layers", "activation")).cast("int"))
+
+
+def diabetes_training_history(spark: SparkSession, data_dir: str, seed: int = 43, max_epochs: int = 100) -> DataFrame:
+    """Per-epoch loss, validation loss and AUC of a 64-32 network stopped early on validation AUC."""
+    from tessera.operators.neural import NetConfig, train_network
+    train, valid, _ = _net_frames(spark, data_dir, 0.2, seed)
+    p = len(prep_for(spark, data_dir).feature_names())
+    cfg = NetConfig(hidden=[64, 32], activation="relu", batch_norm=True, dropout=0.0)
+    _, hist, _, best, _ = train_network(train, valid, cfg, p, max_epochs=max_epochs, patience=10, monitor="auc", seed=seed)
+    rows = [(h["epoch"], float(h["loss"]), float(h["val_loss"]), float(h["val_auc"]), h["epoch"] == best) for h in hist]
+    return spark.createDataFrame(rows, "epoch int, loss double, val_loss double, val_auc double, best boolean")
+
+
+def bmi_network_regressor(spark: SparkSession, data_dir: str, seed: int = 47, max_epochs: int = 100) -> DataFrame:
+    """Feed-forward regression of body-mass index on the other prepared answers, against a mean baseline."""
+    from tessera.operators.neural import NetConfig, evaluate_net, train_network
+    prep = prep_for(spark, data_dir)
+    keep = [i for i, (_, parent, _) in enumerate(prep.feature_names()) if parent != "bmi"]
+    sel = F.array(*[F.col("x")[i] for i in keep])
+    train, valid, test = _net_frames(spark, data_dir, 0.1, seed)
+
+    def target(df):
+        return df.where((F.col("bmi") > 0) & (F.col("bmi") <= 100)).select("key", sel.alias("x"), F.col("bmi").cast("double").alias("y"))
+    train, valid, test = target(train), target(valid), target(test)
+    cfg = NetConfig(hidden=[64, 32], activation="relu", batch_norm=False, dropout=0.0, task="regress")
+    st, _, _, _, (shift, scale) = train_network(train, valid, cfg, len(keep), max_epochs=max_epochs, patience=10,
+                                                monitor="loss", seed=seed)
+    ev = evaluate_net(test, st, cfg, shift, scale)
+    both = train.unionByName(valid)
+    mean_y = both.agg(F.avg("y")).first()[0]
+    stats = test.agg(F.count("*").alias("n"), F.sqrt(F.avg(F.pow(F.col("y") - F.lit(mean_y), 2))).alias("b")).first()
+    return spark.createDataFrame([(both.count(), int(stats["n"]), float(ev["rmse"]), float(ev["r2"]), float(stats["b"]))],
+                                 "train_n long, test_n long, test_rmse double, test_r2 double, baseline_rmse double")

@@ -71,3 +71,21 @@ def test_label_silhouette_and_centroids(spark, sf_tiny, vecs):
         pts = x[lab == l]
         dist = np.sqrt(((pts - pts.mean(0)) ** 2).sum(1))
         assert cd.loc[l, "sum_distance"] == pytest.approx(dist.sum(), rel=1e-9)
+
+
+def test_mds_stress_laws(spark, sf_tiny, vecs):
+    pdf, x = vecs
+    z = _standardized(x)
+    got = E.embedding_mds_stress(spark, sf_tiny, max_iter=60).toPandas().sort_values("vec_id")
+    assert list(got.vec_id) == list(pdf.vec_id)
+    d = np.sqrt(((z[:, None] - z[None]) ** 2).sum(-1))
+    y = got[["x", "y"]].to_numpy()
+    e = np.sqrt(((y[:, None] - y[None]) ** 2).sum(-1))
+    err = (d - e) ** 2
+    assert np.allclose(got.point_error, err.sum(1), rtol=1e-8)
+    stress = err[np.triu_indices(len(z), 1)].sum()
+    assert got.stress.iloc[0] == pytest.approx(stress, rel=1e-8)
+    assert got.point_error.sum() == pytest.approx(2 * stress, rel=1e-8)
+    sc = E.embedding_pca_scores(spark, sf_tiny).toPandas().sort_values("vec_id")[["pc1", "pc2"]].to_numpy()
+    ep = np.sqrt(((sc[:, None] - sc[None]) ** 2).sum(-1))
+    assert stress <= ((d - ep) ** 2)[np.triu_indices(len(z), 1)].sum()
