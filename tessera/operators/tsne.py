@@ -1,0 +1,318 @@
+"""Exact two-dimensional t-SNE for several perplexities at once.
+
+The n^2 work is split into blocks of points and pairs of blocks, as in
+``embed.block_pairs``; the squared distances of every block pair are computed
+once and checkpointed. Nothing of size n^2 is ever held per point or on the
+driver:
+
+* **Calibration.** Each point's Gaussian precision for each perplexity is
+  found by a bracket search in log precision. A pass scores a fixed number
+  of candidates per (point, perplexity) from partial sums over block pairs;
+  one grouped aggregation then narrows every bracket at once.
+* **Affinities** are not stored: a block pair's joint probabilities are
+  rebuilt inside the kernel from the cached distances and each point's
+  precision, row minimum and normaliser.
+* **Gradient steps.** One job per step: the kernel returns, per point and
+  perplexity, the attractive and repulsive sums, plus each perplexity's
+  normaliser Z and divergence terms; the momentum and gains update is a
+  column expression joined to those sums. The coordinates are checkpointed
+  every step, so lineage stays short and a lost executor costs one step.
+
+The schedule follows the usual exact method: initial coordinates from
+the first two principal components scaled to a standard deviation of 1e-4,
+250 steps with early exaggeration 12 and momentum 0.5, then momentum 0.8;
+learning rate max(n / 48, 50); gains +0.2 / x0.8 with floor 0.01; every 50
+steps a perplexity stops if its gradient norm is below 1e-7 or its
+divergence has not improved for 300 steps.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tessera.operators.resample import dense_row_index
+
+MACHINE_EPS = float(np.finfo(np.double).eps)
+EXAGGERATION = 12.0
+EXPLORATION_STEPS = 250
+CHECK_EVERY = 50
+NO_PROGRESS_STEPS = 300
+MIN_GRAD_NORM = 1e-7
+
+
+def point_blocks(df: DataFrame, id_col: str, vec: str, block_size: int = 256) -> DataFrame:
+    """(id, blk, v): every point with its block; blocks hold ``block_size`` consecutive ids."""
+    idx = dense_row_index(df.select(id_col, vec), [id_col], "__pos")
+    return idx.select(F.col(id_col).cast("long").alias("id"),
+                      F.floor((F.col("__pos") - 1) / block_size).cast("int").alias("blk"),
+                      F.col(vec).cast("array<double>").alias("v"))
+
+
+def _block_pair_list(blocks: DataFrame) -> DataFrame:
+    nb = blocks.agg(F.max("blk").alias("m"))
+    return nb.select(F.explode(F.sequence(F.lit(0), F.col("m"))).alias("bi"), "m") \
+        .select("bi", F.explode(F.sequence(F.col("bi"), F.col("m"))).alias("bj"))
+
+
+def squared_distance_blocks(points: DataFrame) -> DataFrame:
+    """(bi, bj, ia, ib, d2) for every block pair bi <= bj; d2 is the flattened squared-distance block."""
+    packed = points.groupBy("blk").agg(F.sort_array(F.collect_list(F.struct("id", "v"))).alias("items"))
+    pairs = _block_pair_list(points)
+    a = packed.select(F.col("blk").alias("bi"), F.col("items").alias("a"))
+    b = packed.select(F.col("blk").alias("bj"), F.col("items").alias("b"))
+    job = pairs.join(a, "bi").join(b, "bj").select("bi", "bj", "a", "b")
+
+    def fn(batches):
+        for pdf in batches:
+            out = []
+            for bi, bj, a, b in zip(pdf["bi"], pdf["bj"], pdf["a"], pdf["b"]):
+                xa = np.stack([np.asarray(r["v"], dtype=float) for r in a])
+                xb = np.stack([np.asarray(r["v"], dtype=float) for r in b])
+                d2 = ((xa[:, None, :] - xb[None, :, :]) ** 2).sum(-1)
+                out.append((int(bi), int(bj), [int(r["id"]) for r in a], [int(r["id"]) for r in b], d2.ravel().tolist()))
+            if out:
+                yield pd.DataFrame(out, columns=["bi", "bj", "ia", "ib", "d2"])
+    return job.mapInPandas(fn, "bi int, bj int, ia array<long>, ib array<long>, d2 array<double>")
+
+
+def _pair_frame(dist: DataFrame, state: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Attach to each block pair the per-point state of both blocks, sorted by (id, k)."""
+    packed = state.groupBy("blk").agg(F.sort_array(F.collect_list(F.struct("id", "k", *fields))).alias("s"))
+    a = packed.select(F.col("blk").alias("bi"), F.col("s").alias("sa"))
+    b = packed.select(F.col("blk").alias("bj"), F.col("s").alias("sb"))
+    return dist.join(a, "bi").join(b, "bj")
+
+
+def _materialise(df: DataFrame) -> DataFrame:
+    """Checkpoint through a cache, so the reliable write does not recompute the plan."""
+    cached = df.cache()
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
+def _unpack_state(items, n_pts: int, n_k: int, fields: Sequence[str]) -> dict:
+    return {f: np.array([r[f] for r in items], dtype=float).reshape(n_pts, n_k) for f in fields}
+
+
+def _blocks(row):
+    ia, ib = np.asarray(row["ia"]), np.asarray(row["ib"])
+    d2 = np.asarray(row["d2"], dtype=float).reshape(len(ia), len(ib))
+    return ia, ib, d2, row["bi"] == row["bj"]
+
+
+def row_minimum(dist: DataFrame) -> DataFrame:
+    """(id, m): each point's smallest squared distance to another point."""
+    def fn(batches):
+        for pdf in batches:
+            for _, row in pdf.iterrows():
+                ia, ib, d2, same = _blocks(row)
+                if same:
+                    d2 = d2 + np.diag(np.full(len(ia), np.inf))
+                parts = [pd.DataFrame({"id": ia, "m": d2.min(1)})]
+                if not same:
+                    parts.append(pd.DataFrame({"id": ib, "m": d2.min(0)}))
+                yield pd.concat(parts)
+    out = dist.mapInPandas(fn, "id long, m double")
+    return out.groupBy("id").agg(F.min("m").alias("m"))
+
+
+def _entropy_kernel(n_k: int, fractions: Sequence[float]):
+    """Per (point, k, candidate): sum of exp(-beta (d2 - m)) and of (d2 - m) exp(-beta (d2 - m))."""
+    fr = np.asarray(fractions, dtype=float)
+
+    def side(ids, d2, m, lo, hi, self_mask):
+        rows = []
+        # d2 >= m off the diagonal; the clip only keeps a point's own entry finite.
+        shifted = np.maximum(d2 - m[:, None], 0.0)
+        for k in range(n_k):
+            for j, f in enumerate(fr):
+                beta = np.exp(lo[:, k] + (hi[:, k] - lo[:, k]) * f)
+                e = np.exp(-beta[:, None] * shifted)
+                if self_mask is not None:
+                    e = np.where(self_mask, 0.0, e)
+                rows.append(pd.DataFrame({"id": ids, "k": k, "j": j, "s": e.sum(1), "sd": (e * shifted).sum(1)}))
+        return rows
+
+    def fn(batches):
+        for pdf in batches:
+            for _, row in pdf.iterrows():
+                ia, ib, d2, same = _blocks(row)
+                sa = _unpack_state(row["sa"], len(ia), n_k, ["m", "lo", "hi"])
+                eye = np.eye(len(ia), dtype=bool) if same else None
+                rows = side(ia, d2, sa["m"][:, 0], sa["lo"], sa["hi"], eye)
+                if not same:
+                    sb = _unpack_state(row["sb"], len(ib), n_k, ["m", "lo", "hi"])
+                    rows += side(ib, d2.T, sb["m"][:, 0], sb["lo"], sb["hi"], None)
+                yield pd.concat(rows)
+    return fn
+
+
+def calibrate(dist: DataFrame, points: DataFrame, perplexities: Sequence[float], passes: int = 7,
+              candidates: int = 15, log_beta_range: tuple[float, float] = (-25.0, 15.0)) -> DataFrame:
+    """(id, blk, k, beta, m, s): the precision giving each point's conditional distribution
+    the perplexity ``perplexities[k]``, its row minimum m and the normaliser s of
+    exp(-beta (d2 - m)) over the other points.
+
+    Entropy falls as the precision grows, so each pass keeps, per (point, k),
+    the sub-bracket between the last candidate above the target entropy and
+    the first below it; each pass shrinks the bracket by ``candidates + 1``.
+    """
+    n_k = len(perplexities)
+    targets = F.array(*[F.lit(math.log(p)) for p in perplexities])
+    mins = row_minimum(dist)
+    state = points.select("id", "blk").join(mins, "id") \
+        .select("id", "blk", F.explode(F.sequence(F.lit(0), F.lit(n_k - 1))).alias("k"), "m") \
+        .withColumn("lo", F.lit(log_beta_range[0])).withColumn("hi", F.lit(log_beta_range[1]))
+    fields = ["m", "lo", "hi"]
+    fractions = [(j + 1) / (candidates + 1) for j in range(candidates)]
+    for _ in range(passes):
+        state = _materialise(state)
+        sums = _pair_frame(dist, state, fields).mapInPandas(
+            _entropy_kernel(n_k, fractions), "id long, k int, j int, s double, sd double") \
+            .groupBy("id", "k", "j").agg(F.sum("s").alias("s"), F.sum("sd").alias("sd"))
+        frac = F.element_at(F.array(*[F.lit(f) for f in fractions]), F.col("j") + 1)
+        cand = F.col("lo") + (F.col("hi") - F.col("lo")) * frac
+        h = F.exp(cand) * F.col("sd") / F.col("s") + F.log("s")
+        above = h >= F.element_at(targets, F.col("k") + 1)
+        state = state.join(sums, ["id", "k"]).groupBy("id", "blk", "k", "m", "lo", "hi").agg(
+            F.max(F.when(above, cand)).alias("new_lo"), F.min(F.when(~above, cand)).alias("new_hi")) \
+            .select("id", "blk", "k", "m", F.coalesce("new_lo", "lo").alias("lo"), F.coalesce("new_hi", "hi").alias("hi"))
+    state = _materialise(state)
+    final = _pair_frame(dist, state, fields).mapInPandas(
+        _entropy_kernel(n_k, [0.5]), "id long, k int, j int, s double, sd double") \
+        .groupBy("id", "k").agg(F.sum("s").alias("s"))
+    return state.join(final, ["id", "k"]).select(
+        "id", "blk", "k", F.exp((F.col("lo") + F.col("hi")) / 2).alias("beta"), "m", "s")
+
+
+def _gradient_kernel(n: int, n_k: int, active: Sequence[int]):
+    fields = ["beta", "m", "s", "yx", "yy"]
+    act = list(active)
+
+    def joint(d2, sa, sb, k, same):
+        pa = np.exp(-sa["beta"][:, k, None] * np.maximum(d2 - sa["m"][:, k, None], 0.0)) / sa["s"][:, k, None]
+        pb = np.exp(-sb["beta"][None, :, k] * np.maximum(d2 - sb["m"][None, :, k], 0.0)) / sb["s"][None, :, k]
+        return np.maximum((pa + pb) / (2.0 * n), MACHINE_EPS)
+
+    def fn(batches):
+        for pdf in batches:
+            for _, row in pdf.iterrows():
+                ia, ib, d2, same = _blocks(row)
+                sa = _unpack_state(row["sa"], len(ia), n_k, fields)
+                sb = _unpack_state(row["sb"], len(ib), n_k, fields)
+                off = ~np.eye(len(ia), dtype=bool) if same else np.ones(d2.shape, dtype=bool)
+                weight = 1.0 if same else 2.0
+                out = []
+                for k in act:
+                    p = np.where(off, joint(d2, sa, sb, k, same), 0.0)
+                    ya = np.stack([sa["yx"][:, k], sa["yy"][:, k]], 1)
+                    yb = np.stack([sb["yx"][:, k], sb["yy"][:, k]], 1)
+                    e2 = ((ya[:, None, :] - yb[None, :, :]) ** 2).sum(-1)
+                    q = np.where(off, 1.0 / (1.0 + e2), 0.0)
+                    pq, qq = p * q, q * q
+                    a_a = pq.sum(1)[:, None] * ya - pq @ yb
+                    b_a = qq.sum(1)[:, None] * ya - qq @ yb
+                    zeros = np.zeros(len(ia))
+                    out.append(pd.DataFrame({"id": ia, "k": k, "ax": a_a[:, 0], "ay": a_a[:, 1], "bx": b_a[:, 0],
+                                             "by": b_a[:, 1], "z": zeros, "plp": zeros, "plq": zeros, "ps": zeros}))
+                    if not same:
+                        a_b = pq.sum(0)[:, None] * yb - pq.T @ ya
+                        b_b = qq.sum(0)[:, None] * yb - qq.T @ ya
+                        zeros = np.zeros(len(ib))
+                        out.append(pd.DataFrame({"id": ib, "k": k, "ax": a_b[:, 0], "ay": a_b[:, 1], "bx": b_b[:, 0],
+                                                 "by": b_b[:, 1], "z": zeros, "plp": zeros, "plq": zeros, "ps": zeros}))
+                    pv, qv = p[off], q[off]
+                    out.append(pd.DataFrame({"id": [-1], "k": [k], "ax": [0.0], "ay": [0.0], "bx": [0.0], "by": [0.0],
+                                             "z": [weight * qv.sum()], "plp": [weight * (pv * np.log(pv)).sum()],
+                                             "plq": [weight * (pv * np.log(qv)).sum()], "ps": [weight * pv.sum()]}))
+                if out:
+                    yield pd.concat(out)
+    return fn
+
+
+def initial_coordinates(init: DataFrame) -> DataFrame:
+    """(id, x, y) scaled so that x has population standard deviation 1e-4."""
+    sd = init.agg(F.stddev_pop("x")).first()[0] or 1.0
+    return init.select("id", (F.col("x") / sd * 1e-4).alias("x"), (F.col("y") / sd * 1e-4).alias("y"))
+
+
+def tsne(points: DataFrame, init: DataFrame, perplexities: Sequence[float], max_iter: int = 1000,
+         learning_rate: float | None = None) -> tuple[DataFrame, dict]:
+    """Run t-SNE for every perplexity together.
+
+    ``points`` comes from ``point_blocks``; ``init`` has (id, x, y). Returns the
+    final coordinates (id, k, x, y) and, per k, a dict with the final
+    divergence, the steps run and the last gradient norm.
+    """
+    n = points.count()
+    n_k = len(perplexities)
+    lr = learning_rate or max(n / EXAGGERATION / 4.0, 50.0)
+    dist = _materialise(squared_distance_blocks(points))
+    aff = _materialise(calibrate(dist, points, perplexities))
+    start = initial_coordinates(init)
+    state = aff.join(start, "id").select(
+        "id", "blk", "k", "beta", "m", "s", F.col("x").alias("yx"), F.col("y").alias("yy"),
+        F.lit(0.0).alias("ux"), F.lit(0.0).alias("uy"), F.lit(1.0).alias("gx"), F.lit(1.0).alias("gy"),
+        F.lit(None).cast("double").alias("kl"), F.lit(0.0).alias("g2"))
+    state = _materialise(state)
+    active = list(range(n_k))
+    best = {k: (math.inf, 0) for k in active}
+    info = {k: {"kl": math.nan, "iterations": 0, "grad_norm": math.nan} for k in active}
+    for it in range(max_iter):
+        if not active:
+            break
+        explore = it < EXPLORATION_STEPS
+        exag = EXAGGERATION if explore else 1.0
+        mom = 0.5 if explore else 0.8
+        if it == EXPLORATION_STEPS:
+            # The second phase starts with fresh momentum, gains and progress record.
+            best = {k: (math.inf, it) for k in best}
+            state = state.withColumn("ux", F.lit(0.0)).withColumn("uy", F.lit(0.0)) \
+                .withColumn("gx", F.lit(1.0)).withColumn("gy", F.lit(1.0))
+        parts = _pair_frame(dist, state, ["beta", "m", "s", "yx", "yy"]).mapInPandas(
+            _gradient_kernel(n, n_k, active),
+            "id long, k int, ax double, ay double, bx double, by double, z double, plp double, plq double, ps double")
+        sums = parts.groupBy("id", "k").agg(*[F.sum(c).alias(c) for c in ["ax", "ay", "bx", "by", "z", "plp", "plq", "ps"]])
+        glob = sums.where(F.col("id") == -1).select(
+            "k", "z", (F.lit(exag) * (F.col("plp") + F.col("ps") * math.log(exag) - F.col("plq") + F.col("ps") * F.log("z")))
+            .alias("kl_now"))
+        per = sums.where(F.col("id") >= 0).select("id", "k", "ax", "ay", "bx", "by")
+        j = state.join(per, ["id", "k"], "left").join(F.broadcast(glob), "k", "left")
+        live = F.col("k").isin(active)
+        cols = {}
+        for dim in ("x", "y"):
+            grad = F.lit(4.0) * (F.lit(exag) * F.col(f"a{dim}") - F.col(f"b{dim}") / F.col("z"))
+            gain = F.greatest(F.when(F.col(f"u{dim}") * grad < 0, F.col(f"g{dim}") + 0.2)
+                              .otherwise(F.col(f"g{dim}") * 0.8), F.lit(0.01))
+            step = F.lit(mom) * F.col(f"u{dim}") - F.lit(lr) * gain * grad
+            cols[f"u{dim}"] = F.when(live, step).otherwise(F.col(f"u{dim}"))
+            cols[f"g{dim}"] = F.when(live, gain).otherwise(F.col(f"g{dim}"))
+            cols[f"y{dim}"] = F.when(live, F.col(f"y{dim}") + step).otherwise(F.col(f"y{dim}"))
+            cols[f"s{dim}"] = F.when(live, F.pow(gain * grad, 2)).otherwise(F.lit(0.0))
+        state = j.select("id", "blk", "k", "beta", "m", "s", cols["yx"].alias("yx"), cols["yy"].alias("yy"),
+                         cols["ux"].alias("ux"), cols["uy"].alias("uy"), cols["gx"].alias("gx"), cols["gy"].alias("gy"),
+                         F.when(live, F.col("kl_now")).otherwise(F.col("kl")).alias("kl"),
+                         (cols["sx"] + cols["sy"]).alias("g2"))
+        state = _materialise(state)
+        if (it + 1) % CHECK_EVERY == 0 or it + 1 == max_iter:
+            stats = {r["k"]: r for r in state.groupBy("k").agg(F.first("kl").alias("kl"), F.sqrt(F.sum("g2")).alias("gn"))
+                     .where(F.col("k").isin(active)).collect()}
+            for k in list(active):
+                kl, gn = stats[k]["kl"], stats[k]["gn"]
+                info[k] = {"kl": kl, "iterations": it + 1, "grad_norm": gn}
+                if kl < best[k][0]:
+                    best[k] = (kl, it)
+                elif it - best[k][1] > NO_PROGRESS_STEPS:
+                    active.remove(k)
+                    continue
+                if gn <= MIN_GRAD_NORM:
+                    active.remove(k)
+    coords = state.select("id", "k", F.col("yx").alias("x"), F.col("yy").alias("y"))
+    return coords, info
