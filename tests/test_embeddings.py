@@ -146,3 +146,24 @@ def test_tsne_matches_dense_computation(spark, sf_tiny, vecs):
         mine = got[got.k == k][["x", "y"]].to_numpy()
         # The precision search stops at about 1e-7 in log precision; coordinates agree to that order.
         assert np.allclose(mine, y, rtol=1e-4, atol=1e-5 * np.abs(y).max())
+
+
+def test_tsne_precision_gives_each_row_its_perplexity(spark, sf_tiny, vecs):
+    from tessera.operators import tsne
+    sc = E.scores(spark, sf_tiny)
+    pts = tsne.point_blocks(sc.select("vec_id", "z"), "vec_id", "z", block_size=128)
+    dist = tsne.squared_distance_blocks(pts)
+    got = tsne.calibrate(dist, pts, [5, 40]).toPandas().sort_values(["k", "id"])
+    local = sc.toPandas().sort_values("vec_id")
+    z = np.stack(local.z.to_numpy())
+    d2 = ((z[:, None] - z[None]) ** 2).sum(-1)
+    for k, perp in enumerate([5, 40]):
+        g = got[got.k == k]
+        assert list(g.id) == list(local.vec_id)
+        for i, (beta, m, s) in enumerate(zip(g.beta, g.m, g.s)):
+            row = np.delete(d2[i], i)
+            assert m == pytest.approx(row.min(), rel=1e-9, abs=1e-12)
+            e = np.exp(-beta * (row - row.min()))
+            assert s == pytest.approx(e.sum(), rel=1e-9)
+            p = e / e.sum()
+            assert np.exp(-(p * np.log(np.maximum(p, 1e-300))).sum()) == pytest.approx(perp, rel=1e-5)
