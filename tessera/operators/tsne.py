@@ -20,9 +20,10 @@ driver:
 
 The schedule follows the usual exact method: initial coordinates from
 the first two principal components scaled to a standard deviation of 1e-4,
-250 steps with early exaggeration 12 and momentum 0.5, then momentum 0.8;
+250 steps with early exaggeration 12 and momentum 0.5 (fewer if the gradient
+vanishes first), then momentum 0.8;
 learning rate max(n / 48, 50); gains +0.2 / x0.8 with floor 0.01; every 50
-steps a perplexity stops if its gradient norm is below 1e-7 or its
+steps a perplexity in the second phase stops if its gradient norm is below 1e-7 or its
 divergence has not improved for 300 steps.
 """
 
@@ -265,33 +266,45 @@ def tsne(points: DataFrame, init: DataFrame, perplexities: Sequence[float], max_
     active = list(range(n_k))
     best = {k: (math.inf, 0) for k in active}
     info = {k: {"kl": math.nan, "iterations": 0, "grad_norm": math.nan} for k in active}
+    # A perplexity leaves the exaggerated phase after EXPLORATION_STEPS, or
+    # earlier once its gradient vanishes there; the stopping rules end the
+    # run only in the second phase.
+    second: set = set()
+    entering: set = set()
     for it in range(max_iter):
         if not active:
             break
-        explore = it < EXPLORATION_STEPS
-        exag = EXAGGERATION if explore else 1.0
-        mom = 0.5 if explore else 0.8
         if it == EXPLORATION_STEPS:
+            entering |= set(active) - second
+        if entering:
             # The second phase starts with fresh momentum, gains and progress record.
-            best = {k: (math.inf, it) for k in best}
-            state = state.withColumn("ux", F.lit(0.0)).withColumn("uy", F.lit(0.0)) \
-                .withColumn("gx", F.lit(1.0)).withColumn("gy", F.lit(1.0))
+            moving = F.col("k").isin(sorted(entering))
+            state = state.select("id", "blk", "k", "beta", "m", "s", "yx", "yy",
+                                 *[F.when(moving, F.lit(v)).otherwise(F.col(c)).alias(c)
+                                   for c, v in (("ux", 0.0), ("uy", 0.0), ("gx", 1.0), ("gy", 1.0))], "kl", "g2")
+            for k in entering:
+                best[k] = (math.inf, it)
+            second |= entering
+            entering = set()
+        in_second = F.col("k").isin(sorted(second)) if second else F.lit(False)
+        exag_col = F.when(in_second, F.lit(1.0)).otherwise(F.lit(EXAGGERATION))
+        mom_col = F.when(in_second, F.lit(0.8)).otherwise(F.lit(0.5))
         parts = _pair_frame(dist, state, ["beta", "m", "s", "yx", "yy"]).mapInPandas(
             _gradient_kernel(n, n_k, active),
             "id long, k int, ax double, ay double, bx double, by double, z double, plp double, plq double, ps double")
         sums = parts.groupBy("id", "k").agg(*[F.sum(c).alias(c) for c in ["ax", "ay", "bx", "by", "z", "plp", "plq", "ps"]])
         glob = sums.where(F.col("id") == -1).select(
-            "k", "z", (F.lit(exag) * (F.col("plp") + F.col("ps") * math.log(exag) - F.col("plq") + F.col("ps") * F.log("z")))
+            "k", "z", (exag_col * (F.col("plp") + F.col("ps") * F.log(exag_col) - F.col("plq") + F.col("ps") * F.log("z")))
             .alias("kl_now"))
         per = sums.where(F.col("id") >= 0).select("id", "k", "ax", "ay", "bx", "by")
         j = state.join(per, ["id", "k"], "left").join(F.broadcast(glob), "k", "left")
         live = F.col("k").isin(active)
         cols = {}
         for dim in ("x", "y"):
-            grad = F.lit(4.0) * (F.lit(exag) * F.col(f"a{dim}") - F.col(f"b{dim}") / F.col("z"))
+            grad = F.lit(4.0) * (exag_col * F.col(f"a{dim}") - F.col(f"b{dim}") / F.col("z"))
             gain = F.greatest(F.when(F.col(f"u{dim}") * grad < 0, F.col(f"g{dim}") + 0.2)
                               .otherwise(F.col(f"g{dim}") * 0.8), F.lit(0.01))
-            step = F.lit(mom) * F.col(f"u{dim}") - F.lit(lr) * gain * grad
+            step = mom_col * F.col(f"u{dim}") - F.lit(lr) * gain * grad
             cols[f"u{dim}"] = F.when(live, step).otherwise(F.col(f"u{dim}"))
             cols[f"g{dim}"] = F.when(live, gain).otherwise(F.col(f"g{dim}"))
             cols[f"y{dim}"] = F.when(live, F.col(f"y{dim}") + step).otherwise(F.col(f"y{dim}"))
@@ -309,10 +322,13 @@ def tsne(points: DataFrame, init: DataFrame, perplexities: Sequence[float], max_
                 info[k] = {"kl": kl, "iterations": it + 1, "grad_norm": gn}
                 if kl < best[k][0]:
                     best[k] = (kl, it)
-                elif it - best[k][1] > NO_PROGRESS_STEPS:
+                elif k in second and it - best[k][1] > NO_PROGRESS_STEPS:
                     active.remove(k)
                     continue
                 if gn <= MIN_GRAD_NORM:
-                    active.remove(k)
+                    if k in second:
+                        active.remove(k)
+                    else:
+                        entering.add(k)
     coords = state.select("id", "k", F.col("yx").alias("x"), F.col("yy").alias("y"))
     return coords, info
