@@ -133,6 +133,7 @@ def assign_sequences(pieces: DataFrame, capacity: int, rows_per_group: int = 100
     rank = F.row_number().over(Window.partitionBy("length", "group").orderBy("doc_id", "piece")) - 1
     ranked = dealt.withColumn("rank", rank).join(ahead, ["length", "group"]).select(
         *pieces.columns, (F.col("rank") + F.col("ahead")).alias("rank"))
+    names = [*pieces.columns, "sequence_id", "offset"]
     span = int(max(counts.values(), default=0)) + 1
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,7 +143,7 @@ def assign_sequences(pieces: DataFrame, capacity: int, rows_per_group: int = 100
             k = rank - first[at]
             yield pa.RecordBatch.from_arrays(
                 [*batch.drop_columns(["rank"]).columns, pa.array(begins[at] + k // each[at]), pa.array(offsets[at] + k % each[at] * length)],
-                [*pieces.columns, "sequence_id", "offset"])
+                names)
     schema = ", ".join(f"{n} {t}" for n, t in pieces.dtypes) + ", sequence_id long, offset long"
     return ranked.mapInArrow(place, schema)
 
