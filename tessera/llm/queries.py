@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, packing, quality, url_filter
+from tessera.llm import line_dedup, packing, quality, suffixes, url_filter
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -46,3 +46,10 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_posterior(docs, keep=["doc_id"]).select(
         "row.doc_id", *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         "base_failed", "kept", "quality")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 50 bytes that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return suffixes.remove_repeated_passages(docs).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
