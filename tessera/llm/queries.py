@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, packing, quality, suffixes, url_filter
+from tessera.llm import line_dedup, minhash, packing, quality, suffixes, url_filter
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -53,3 +53,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return suffixes.remove_repeated_passages(docs).select(
         "row.doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    return minhash.near_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"), percent=85)
