@@ -158,7 +158,7 @@ def splitters(docs: DataFrame, text: str, buckets: int) -> np.ndarray:
     some = docs.select(F.col(f"`{text}`").alias("t")).where("length(t) >= 50").orderBy(F.xxhash64("t")).limit(SAMPLE_DOCUMENTS)
     starts = [data[at[:, None] + np.arange(PIECE)] for _, _, data, offsets in slices(pa.array([r.t for r in some.collect()], pa.string()))
               for at in [anchors(data, offsets)[0]]]
-    pieces = np.sort(np.concatenate([np.zeros((0, PIECE), np.uint8), *starts]).reshape(-1).view(f"S{PIECE}"))
+    pieces = np.unique(np.concatenate([np.zeros((0, PIECE), np.uint8), *starts]).reshape(-1).view(f"S{PIECE}"))
     return np.unique(pieces[np.linspace(0, len(pieces), buckets + 1).astype(int)[1:-1]]) if len(pieces) else pieces
 
 
