@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import line_dedup, minhash, packing, quality, suffixes, url_filter
+from tessera.llm import automaton, line_dedup, minhash, packing, quality, suffixes, url_filter
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -58,3 +58,10 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to, and whether it is the one to keep."""
     return minhash.near_copies(read_table(spark, data_dir, "documents").select("doc_id", "text"), percent=85)
+
+
+def automaton_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's ids and of the text that they decode to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return automaton.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json")).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
