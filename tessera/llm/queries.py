@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import automaton, line_dedup, minhash, packing, quality, suffixes, url_filter
+from tessera.llm import automaton, katz, line_dedup, minhash, packing, quality, suffixes, url_filter
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -65,3 +65,11 @@ def automaton_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return automaton.encode_and_decode(docs, tokenizer_file("word_bpe_49k.json")).select(
         "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each text's log10 probability by word counts and by the backoff model; a seventh of the documents is held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return katz.score_texts(docs, ~held_out).select(
+        "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
