@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import automaton, katz, line_dedup, minhash, packing, quality, suffixes, url_filter
+from tessera.llm import automaton, katz, line_dedup, minhash, packing, quality, suffixes, toxicity, url_filter
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -73,3 +73,12 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return katz.score_texts(docs, ~held_out).select(
         "doc_id", (~F.col("training")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each text is toxic; a fifth of the documents is held out from learning."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
+    return toxicity.score_toxicity(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
