@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import automaton, katz, line_dedup, minhash, packing, quality, suffixes, toxicity, url_filter
+from tessera.llm import automaton, katz, line_dedup, minhash, packing, projections, quality, suffixes, toxicity, url_filter
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
@@ -82,3 +82,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out)
     return toxicity.score_toxicity(docs, labels).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of every vector at a cosine of 0.95."""
+    return projections.near_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), cosine=0.95)
