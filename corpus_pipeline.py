@@ -39,7 +39,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def remove_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of 50 bytes or more that an earlier one has."""
-    return _with_text(suffixes.remove_repeated_passages(docs), "row", "kept_text")
+    left = suffixes.remove_repeated_passages(docs, whole_characters=True)
+    return _with_text(left.withColumn("kept_text", F.col("kept").cast("string")), "row", "kept_text")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
