@@ -24,7 +24,7 @@ LENGTH, PIECE = 50, 20
 BEFORE = LENGTH - PIECE  # bytes that a string can have before its anchor
 WIDTH = BEFORE + LENGTH
 GAP = 0xFF  # never part of UTF-8: stands for bytes outside the document
-SAMPLE_DOCUMENTS = 1000  # for splitters only
+SAMPLE_DOCUMENTS = 1000  # about as many, for splitters only
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -155,7 +155,8 @@ def earlier_strings(keys: list[bytes], extra: list[bytes]) -> list[bytes]:
 
 def splitters(docs: DataFrame, text: str, buckets: int) -> np.ndarray:
     """First bytes of suffixes that cut the order into about equal parts, from a bounded sample of documents."""
-    some = docs.select(F.col(f"`{text}`").alias("t")).where("length(t) >= 50").orderBy(F.xxhash64("t")).limit(SAMPLE_DOCUMENTS)
+    every = max(1, docs.count() // SAMPLE_DOCUMENTS)
+    some = docs.select(F.col(f"`{text}`").alias("t")).where(F.pmod(F.xxhash64("t"), F.lit(every)) == 0).distinct()
     starts = [data[at[:, None] + np.arange(PIECE)] for _, _, data, offsets in slices(pa.array([r.t for r in some.collect()], pa.string()))
               for at in [anchors(data, offsets)[0]]]
     pieces = np.unique(np.concatenate([np.zeros((0, PIECE), np.uint8), *starts]).reshape(-1).view(f"S{PIECE}"))
