@@ -181,7 +181,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
         share = np.flatnonzero(own & (pairs > 0))
         keys, inverse = np.unique(np.concatenate([tokens.before[first[share]], tokens.before[weighted]]), return_inverse=True)
         sums = [np.bincount(inverse[:len(share)], v, minlength=len(keys)) for v in (after[share], chance[tokens.word[first[share]]])]
-        asked = blocks.ask(rows["block"][0].as_py(), keys, blocks.by_bucket(keys, count), *sums) if len(keys) else None
+        asked = blocks.ask(rows["block"][0].as_py(), keys, blocks.by_bucket(keys, count), *sums)
         unseen = np.zeros(len(log), np.uint32)
         unseen[weighted] = inverse[len(share):] + 1
         base = np.log10((words[tokens.word] + 1) / (total + seen + 1))
@@ -191,7 +191,7 @@ def score_texts(docs: DataFrame, training: Column, doc_id: str = "doc_id", text:
             "block": rows["block"], "doc_id": rows["c0"], "training": rows["c1"], "n_tokens": pa.array(np.diff(tokens.ends, prepend=0)),
             "n_known": pa.array(each[0]), "base_score": pa.array(each[1]), "part": pa.array(each[2]),
             "unseen": pa.array([u[u > 0].tobytes() for u in np.split(unseen, tokens.ends[:-1])], pa.binary())})
-        return pa.concat_tables([out, asked] if asked else [out], promote_options="default").select(names)
+        return pa.concat_tables([out, asked], promote_options="default").select(names)
     id_type = table.schema["doc_id"].dataType.simpleString()
     names = ["block", "doc_id", "training", "n_tokens", "n_known", "base_score", "part", "unseen", "bucket", "keys", "extra"]
     scored = parts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(
