@@ -116,10 +116,14 @@ def test_automaton_against_the_tokenizers_library(docs):
     assert got == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
 
 
-def test_backoff_model_beats_word_counts(docs, empty):
+def test_backoff_model_beats_word_counts(spark, empty):
+    r = random.Random(9)
+    phrases = [WORDS[k:k + 3] for k in range(14)]  # made up: a word tells much about the next
+    rows = [(i, " ".join(w for _ in range(30) for w in r.choice(phrases)), "", 0) for i in range(60)] + [(60, None, "", 0), (61, "new words", "", 0)]
+    docs = spark.createDataFrame(rows, SCHEMA)
     rows = katz.score_texts(docs, docs.doc_id % 4 != 0).collect()
     held = [r for r in rows if not r.training]
-    assert sum(r.score for r in held) > sum(r.base_score for r in held) and all(r.score < 0 for r in rows)
+    assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held) and all(r.score < 0 for r in rows)
     left = katz.discounts([0, 100, 40, 20, 12, 8, 6])
     assert ((0 < left[1:]) & (left[1:] < 1)).all()
     assert katz.score_texts(empty, empty.doc_id > 0).count() == 0
