@@ -49,7 +49,7 @@ def histogram(df: DataFrame, value: str, bins: int = 30, by: Sequence[str] = ())
     hi = F.col("lo0") + F.col("bin") * F.col("w")
     cnt = F.coalesce(F.col("count"), F.lit(0)).cast("long")
     return out.select(*by, F.col("bin").cast("int"), lo.alias("lo"), hi.alias("hi"), ((lo + hi) / 2).alias("mid"),
-                      cnt.alias("count"), (cnt / (F.col("total") * F.col("w"))).alias("density"))
+                      cnt.alias("count"), F.try_divide(cnt, F.col("total") * F.col("w")).alias("density"))
 
 
 def bandwidth_nrd0(sd: F.Column, iqr: F.Column, n: F.Column) -> F.Column:

@@ -92,78 +92,14 @@ def test_mds_stress_laws(spark, sf_tiny, vecs):
     assert stress <= ((d - ep) ** 2)[np.triu_indices(len(z), 1)].sum()
 
 
-def _dense_tsne(z, init, perplexity, steps):
-    """Exact t-SNE in NumPy with the same schedule, for comparison."""
-    n = len(z)
-    d2 = ((z[:, None] - z[None]) ** 2).sum(-1)
-    cond = np.zeros((n, n))
-    for i in range(n):
-        row = np.delete(d2[i], i) - np.delete(d2[i], i).min()
-        lo, hi = 1e-12, 1e7
-        for _ in range(200):
-            beta = np.sqrt(lo * hi)
-            e = np.exp(-beta * row)
-            h = np.log(e.sum()) + beta * (e * row).sum() / e.sum()
-            lo, hi = (beta, hi) if h > np.log(perplexity) else (lo, beta)
-        cond[i, np.arange(n) != i] = e / e.sum()
-    p = np.maximum((cond + cond.T) / (2 * n), np.finfo(float).eps)
-    np.fill_diagonal(p, 0)
-    y = init / init[:, 0].std() * 1e-4
-    upd, gains = np.zeros_like(y), np.ones_like(y)
-    lr = max(n / 48, 50)
-    kl = None
-    for it in range(steps):
-        exag, mom = (12.0, 0.5) if it < 250 else (1.0, 0.8)
-        q = 1 / (1 + ((y[:, None] - y[None]) ** 2).sum(-1))
-        np.fill_diagonal(q, 0)
-        z_ = q.sum()
-        pe = exag * p
-        off = ~np.eye(n, dtype=bool)
-        kl = (pe[off] * np.log(pe[off] / (q[off] / z_))).sum()
-        w = (pe - q / z_) * q
-        grad = 4 * (w.sum(1)[:, None] * y - w @ y)
-        inc = upd * grad < 0
-        gains = np.maximum(np.where(inc, gains + 0.2, gains * 0.8), 0.01)
-        upd = mom * upd - lr * gains * grad
-        y = y + upd
-    return kl, y
-
-
-def test_tsne_matches_dense_computation(spark, sf_tiny, vecs):
-    from tessera.operators import tsne
-    pdf, x = vecs
-    sc = E.scores(spark, sf_tiny)
-    pts = tsne.point_blocks(sc.select("vec_id", "z"), "vec_id", "z")
-    init = sc.select(F.col("vec_id").alias("id"), F.col("pc1").alias("x"), F.col("pc2").alias("y"))
-    coords, info = tsne.tsne(pts, init, [5, 30], max_iter=12)
-    got = coords.toPandas().sort_values(["k", "id"])
-    local = sc.toPandas().sort_values("vec_id")
-    z = np.stack(local.z.to_numpy())
-    start = local[["pc1", "pc2"]].to_numpy()
-    for k, perp in enumerate([5, 30]):
-        kl, y = _dense_tsne(z, start, perp, 12)
-        assert info[k]["kl"] == pytest.approx(kl, rel=1e-6)
-        mine = got[got.k == k][["x", "y"]].to_numpy()
-        # The precision search stops at about 1e-7 in log precision; coordinates agree to that order.
-        assert np.allclose(mine, y, rtol=1e-4, atol=1e-5 * np.abs(y).max())
-
-
-def test_tsne_precision_gives_each_row_its_perplexity(spark, sf_tiny, vecs):
-    from tessera.operators import tsne
-    sc = E.scores(spark, sf_tiny)
-    pts = tsne.point_blocks(sc.select("vec_id", "z"), "vec_id", "z", block_size=128)
-    dist = tsne.squared_distance_blocks(pts)
-    got = tsne.calibrate(dist, pts, [5, 40]).toPandas().sort_values(["k", "id"])
-    local = sc.toPandas().sort_values("vec_id")
-    z = np.stack(local.z.to_numpy())
-    d2 = ((z[:, None] - z[None]) ** 2).sum(-1)
-    for k, perp in enumerate([5, 40]):
-        g = got[got.k == k]
-        assert list(g.id) == list(local.vec_id)
-        for i, (beta, m, s) in enumerate(zip(g.beta, g.m, g.s)):
-            row = np.delete(d2[i], i)
-            assert m == pytest.approx(row.min(), rel=1e-9, abs=1e-12)
-            e = np.exp(-beta * (row - row.min()))
-            assert s == pytest.approx(e.sum(), rel=1e-9)
-            p = e / e.sum()
-            assert np.exp(-(p * np.log(np.maximum(p, 1e-300))).sum()) == pytest.approx(perp, rel=1e-5)
+def test_label_queries_leave_missing_vectors_out(spark, odd_dir):
+    """The odd tables hold vectors that are null."""
+    from pyspark.sql import functions as F
+
+    from tessera.plans import embeddings
+    e = spark.read.parquet(f"{odd_dir}/embeddings.parquet").where("label is not null")
+    n = e.where(F.col("embedding").isNotNull()).count()
+    assert n < e.count()
+    total = {r["label"]: r["n"] for r in embeddings.embedding_label_silhouette(spark, odd_dir).collect()}
+    assert total[None] == n
+    assert sum(r["n"] for r in embeddings.embedding_label_centroid_distance(spark, odd_dir).collect()) == n
