@@ -4,6 +4,11 @@ With H half keys of each of two kinds, every pair of a left and a right half
 is one table key: H * H tables for 2 * H half keys, so the number of minhashes
 grows with the square root of the number of tables. Candidates are confirmed
 on the full sets of shingles.
+
+Texts that share a key can still be far apart. An odd sketch (one bit for each
+of 512 classes of shingles: is their number odd?) bounds how much two sets
+differ from below, so most such pairs are ruled out, for certain, before any
+pair is written.
 """
 
 from __future__ import annotations
@@ -22,6 +27,8 @@ from tessera.llm.spans import FOLDED, find_words, hash_spans, mix, slices
 
 SHINGLE = 5
 HALVES, MINHASHES = 9, 3  # at a similarity of 0.85, a pair shares a table with a probability of 0.9996
+ALONE = np.iinfo(np.int64).min
+SKETCH = 8  # 64-bit words of an odd sketch
 ODD = np.random.default_rng(7).integers(1, 2 ** 63, 2 * HALVES * MINHASHES, dtype=np.uint64) | np.uint64(1)
 
 
@@ -47,15 +54,17 @@ def shingle_hashes(column: pa.Array, size: int = SHINGLE) -> Iterator[tuple[int,
 
 
 def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """One row for each document: its set's size, a 128-bit fingerprint of the set, and its half keys."""
+    """One row for each document: its set's size, a 128-bit fingerprint of the set, its half keys and its odd sketch."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, hashes, begins in shingle_hashes(batch.column(1)):
                 n = len(begins) - 1
-                size, marks = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64)
+                size, marks, odd_bits = np.zeros(n, np.int64), np.zeros((n, 2), np.uint64), np.zeros((n, SKETCH * 8), np.uint8)
                 for k in np.flatnonzero(np.diff(begins)):
                     own = np.unique(hashes[begins[k]:begins[k + 1]])
                     size[k], marks[k] = len(own), (mix(own).sum(), mix(own + np.uint64(1)).sum())
+                    classes = (own % np.uint64(SKETCH * 64)).astype(np.int64)
+                    odd_bits[k] = np.packbits(np.bincount(classes, minlength=SKETCH * 64) & 1)
                 some = np.flatnonzero(np.diff(begins))
                 halves = np.zeros((n, 2 * HALVES), np.uint64)
                 for k, odd in enumerate(ODD):
@@ -64,9 +73,11 @@ def signatures(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                         halves[some, k // MINHASHES] = mix(halves[some, k // MINHASHES] * np.uint64(31) + low)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(row, n), pa.array(size), pa.array(marks[:, 0].view(np.int64)), pa.array(marks[:, 1].view(np.int64)),
-                     pa.array([h.tobytes() for h in halves], pa.binary())], ["doc_id", "n_shingles", "mark1", "mark2", "halves"])
+                     pa.array([h.tobytes() for h in halves], pa.binary()),
+                     pa.ListArray.from_arrays(np.arange(n + 1, dtype=np.int32) * SKETCH, odd_bits.view(np.int64).reshape(-1))],
+                    ["doc_id", "n_shingles", "mark1", "mark2", "halves", "sketch"])
     return docs.select(F.col(f"`{doc_id}`").cast("long"), F.col(f"`{text}`")).mapInArrow(
-        sign, "doc_id long, n_shingles long, mark1 long, mark2 long, halves binary")
+        sign, "doc_id long, n_shingles long, mark1 long, mark2 long, halves binary, sketch array<long>")
 
 
 def table_keys(halves: pa.ChunkedArray) -> np.ndarray:
@@ -76,43 +87,66 @@ def table_keys(halves: pa.ChunkedArray) -> np.ndarray:
     return mix(half[:, 0, :, None] * np.uint64(0x9E3779B97F4A7C15) + half[:, 1, None, :] + number).reshape(len(half), -1)
 
 
-def smallest(keys: list[bytes], extra: list[bytes]) -> list[bytes]:
-    """For each key, the smallest and the largest value that came with it."""
+def smallest(keys: list[bytes], lows: list[bytes]) -> list[bytes]:
+    """For each key, the smallest id that came with it, or ALONE if only one block has the key."""
     values, cuts = blocks.joined(keys, "u8")
-    low_high = np.concatenate([np.frombuffer(e, np.int64).reshape(2, -1) for e in extra], 1)
-    found, inverse = np.unique(values, return_inverse=True)
-    low, high = np.full(len(found), np.iinfo(np.int64).max), np.full(len(found), np.iinfo(np.int64).min)
-    np.minimum.at(low, inverse, low_high[0])
-    np.maximum.at(high, inverse, low_high[1])
-    out = np.stack([low, high], 1)[inverse]
+    found, inverse, times = np.unique(values, return_inverse=True, return_counts=True)
+    low = np.full(len(found), np.iinfo(np.int64).max)
+    np.minimum.at(low, inverse, np.frombuffer(b"".join(lows), np.int64))
+    out = np.where(times > 1, low, ALONE)[inverse]
     return [out[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
 
 
-def per_key(table: pa.Table, column: str) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """A block's distinct keys, which of them each document has, and each key's smallest and largest value here."""
-    keys = table_keys(table["halves"])
-    found, inverse = np.unique(keys.reshape(-1), return_inverse=True)
-    value = np.repeat(table[column].to_numpy(), keys.shape[1])
-    low, high = np.full(len(found), np.iinfo(np.int64).max), np.full(len(found), np.iinfo(np.int64).min)
-    np.minimum.at(low, inverse, value)
-    np.maximum.at(high, inverse, value)
-    return found, inverse.reshape(keys.shape), low, high
-
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """Each document's table keys that others have too: ``key``, ``place`` (the table), ``doc_id`` and ``low``, the smallest id there."""
+    count = max(48, -(-sets.count() // 4000))
+    parts = sets.select("doc_id", "halves", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block"))
 
-def by_key(sets: DataFrame, column: str, count: int, use, schema: str) -> DataFrame:
-    """Bring each document's keys and the smallest and largest ``column`` of any document with that key to ``use``."""
-    parts = sets.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int"))
+    def per_key(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The block's distinct keys, which of them each document has, each key's smallest id here, and how many have it."""
+        keys = table_keys(table["halves"])
+        found, inverse, times = np.unique(keys.reshape(-1), return_inverse=True, return_counts=True)
+        low = np.full(len(found), np.iinfo(np.int64).max)
+        np.minimum.at(low, inverse.reshape(-1), np.repeat(table["doc_id"].to_numpy(), keys.shape[1]))
+        return found, inverse.reshape(keys.shape), low, times
 
     def ask(table: pa.Table) -> pa.Table:
-        found, _, low, high = per_key(table, column)
-        cuts = blocks.by_bucket(found, count)
-        return blocks.ask(table["block"][0].as_py(), found, cuts, low, high)
+        found, _, low, _ = per_key(table)
+        return blocks.ask(table["block"][0].as_py(), found, blocks.by_bucket(found, count), low)
 
     def tell(table: pa.Table, told: pa.Table) -> pa.Table:
-        keys, inverse, _, _ = per_key(table, column) if len(table) else (None, np.zeros((0, 1), int), None, None)
-        return use(table, keys, inverse, blocks.answers(told, 1, "i8").reshape(-1, 2))
-    asked = parts.groupBy("block").applyInArrow(ask, blocks.ASKED)
-    return parts.groupBy("block").cogroup(blocks.answer(asked, 1, smallest).groupBy("block")).applyInArrow(tell, schema)
+        if not len(table):
+            return pa.table({c: pa.array([], t) for c, t in (("key", pa.int64()), ("place", pa.int32()), ("doc_id", pa.int64()), ("low", pa.int64()))})
+        found, inverse, own, times = per_key(table)
+        low = blocks.answers(told, 1, "i8")
+        shared, low = (low != ALONE) | (times > 1), np.where(low == ALONE, own, low)
+        row, place = np.nonzero(shared[inverse])
+        at = inverse[row, place]
+        return pa.table({"key": found[at].view(np.int64), "place": place.astype(np.int32), "doc_id": table["doc_id"].to_numpy()[row], "low": low[at]})
+    told = blocks.answer(parts.groupBy("block").applyInArrow(ask, blocks.ASKED), 1, smallest)
+    return parts.groupBy("block").cogroup(told.groupBy("block")).applyInArrow(tell, "key long, place int, doc_id long, low long")
+
+
+def across_components(shared: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with a table key in common that lie in different components and may be similar enough.
+
+    A pair comes once, from the first table that it shares. Sketches differ in
+    at most as many bits as sets do in shingles, so no similar pair is left out.
+    """
+    rooted = shared.select("key", "place", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left").select(
+        "key", "place", "doc_id", F.coalesce("root", "doc_id").alias("root"))
+    mixed = rooted.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("key")
+    rows = saved(rooted.join(mixed, "key", "left_semi").join(sets.select("doc_id", "n_shingles", "halves", "sketch"), "doc_id"), "mixed")
+    left, right = (rows.select("key", *[F.col(c).alias(f"{s}_{c}") for c in rows.columns if c != "key"]) for s in "lr")
+    size = F.col("l_n_shingles") + F.col("r_n_shingles")
+    differ = sum((F.bit_count(F.get("l_sketch", F.lit(k)).bitwiseXOR(F.get("r_sketch", F.lit(k)))) for k in range(SKETCH)), F.lit(0))
+    half = lambda side, k: F.substring(f"{side}_halves", 8 * k + 1, 8)
+    first = lambda begin: F.coalesce(*[F.when(half("l", begin + k) == half("r", begin + k), k) for k in range(HALVES)])
+    may_link = ((F.col("l_doc_id") < F.col("r_doc_id")) & (F.col("l_root") != F.col("r_root"))
+                & (100 * F.least("l_n_shingles", "r_n_shingles") >= percent * F.greatest("l_n_shingles", "r_n_shingles"))
+                & ((100 + percent) * differ <= (100 - percent) * size)
+                & (F.col("l_place") == first(0) * HALVES + first(HALVES)))
+    return left.join(right, "key").where(may_link).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
 
 
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFrame:
@@ -154,29 +188,12 @@ def near_copies(docs: DataFrame, percent: int = 85, doc_id: str = "doc_id", text
     signed = saved(signatures(docs, doc_id, text), "signatures")
     same = ["n_shingles", "mark1", "mark2"]
     sets = saved(signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same).agg(
-        F.min("doc_id").alias("doc_id"), F.first("halves").alias("halves")), "sets")
-    count = max(48, -(-sets.count() // 4000))
-
-    def to_smallest(table: pa.Table, keys: np.ndarray, inverse: np.ndarray, told: np.ndarray) -> pa.Table:
-        a = told[:, 0][inverse] if len(table) else np.zeros((0, 1), np.int64)
-        b = np.broadcast_to(table["doc_id"].to_numpy()[:, None], a.shape)
-        pairs = np.unique(np.stack([a[a < b], b[a < b]], 1), axis=0)
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-    stars = saved(by_key(sets.select("doc_id", "halves"), "doc_id", count, to_smallest, "a long, b long").distinct(), "pairs")
+        F.min("doc_id").alias("doc_id"), F.first("halves").alias("halves"), F.first("sketch").alias("sketch")), "sets")
+    shared = saved(shared_keys(sets), "shared")
+    stars = saved(shared.where("low < doc_id").select(F.col("low").alias("a"), F.col("doc_id").alias("b")).distinct(), "pairs")
     links = saved(confirmed(stars, docs, percent, doc_id, text), "links")
     roots = components(links)
-
-    def in_doubt(table: pa.Table, keys: np.ndarray, inverse: np.ndarray, told: np.ndarray) -> pa.Table:
-        at, which = np.nonzero((told[:, 0] < told[:, 1])[inverse]) if len(table) else (np.zeros(0, int),) * 2
-        return pa.table({"key": pa.array((keys[inverse[at, which]] if len(table) else np.zeros(0, np.uint64)).view(np.int64)),
-                         **{c: table[c].take(pa.array(at)) for c in ("doc_id", "root", "n_shingles")}})
-    rooted = sets.join(roots, sets.doc_id == roots.node, "left").select(
-        "doc_id", "halves", "n_shingles", F.coalesce("root", "doc_id").alias("root"))
-    mixed = saved(by_key(rooted, "root", count, in_doubt, "key long, doc_id long, root long, n_shingles long"), "mixed")
-    left, right = (mixed.select("key", *[F.col(c).alias(f"{s}_{c}") for c in ("doc_id", "root", "n_shingles")]) for s in "lr")
-    similar = 100 * F.least("l_n_shingles", "r_n_shingles") >= percent * F.greatest("l_n_shingles", "r_n_shingles")
-    more = (left.join(right, "key").where((F.col("l_doc_id") < F.col("r_doc_id")) & (F.col("l_root") != F.col("r_root")) & similar)
-            .select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b")).distinct().join(stars, ["a", "b"], "left_anti"))
+    more = across_components(shared, sets, roots, percent).join(stars, ["a", "b"], "left_anti")
     more = saved(more, "pairs")
     if not more.isEmpty():
         roots = components(links.unionByName(confirmed(more, docs, percent, doc_id, text)))

@@ -56,23 +56,46 @@ def test_passages_against_all_strings(docs, empty):
     assert suffixes.remove_repeated_passages(empty).count() == 0
 
 
+def smallest_linked(sets, percent=85):
+    """Each key's smallest reachable key, where links join sets that are similar enough."""
+    links = [(a, b) for a in sets for b in sets if a < b and sets[a] and sets[b]
+             and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])]
+    root, before = {i: i for i in sets}, None
+    while root != before:
+        before = dict(root)
+        for a, b in links:
+            root[a] = root[b] = min(root[a], root[b])
+    return root
+
+
 def test_near_copies_against_all_pairs(docs, empty):
     sets = {}
     for i, text in made_up_texts():
         w = (text or "").lower().split(" ") if text and text.isascii() else (text or "").split()
         w = " ".join(w).split()
         sets[i] = {tuple(w[k:k + 5]) for k in range(max(1, len(w) - 4))} if w else set()
-    root = {i: i for i in sets}
-    for _ in sets:
-        for a in sets:
-            for b in sets:
-                if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
-                    root[a] = root[b] = min(root[a], root[b])
+    root = smallest_linked(sets)
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in minhash.near_copies(docs).collect()}
     assert got == {i: (len(s), root[i]) for i, s in sets.items()}
     assert minhash.near_copies(empty).count() == 0
 
 
+def test_near_copies_in_a_family_that_its_smallest_id_does_not_link(spark):
+    """Made-up versions of one text, most of them just above or just below the threshold."""
+    r = random.Random(11)
+    base = [r.choice(WORDS) + str(r.randint(0, 99)) for _ in range(300)]
+    texts = []
+    for _ in range(80):
+        words = list(base)
+        for at in r.sample(range(300), r.randint(2, 7)):
+            words[at] = f"new{r.randint(0, 10 ** 9)}"
+        texts.append(" ".join(words))
+    root = smallest_linked({i: {tuple(w[k:k + 5]) for k in range(len(w) - 4)} for i, w in enumerate(map(str.split, texts))})
+    assert 5 < len(set(root.values())) < 75
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {x.doc_id: x.component_id for x in minhash.near_copies(docs).collect()} == root
+
+
 def test_line_runs(spark, empty):
     rows = [(1, "a\nb\nc\nd", "", 0), (2, "x\na\nb\nc\ny", "", 0), (3, None, "", 0), (4, "a\nb", "", 0), (5, "q\nq\nq\nq\nq", "", 0),
             (2, "x\na\nb\nc\ny", "", 0), (6, "\n\n\n\n", "", 0)]
