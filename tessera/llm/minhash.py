@@ -28,6 +28,7 @@ from tessera.llm.spans import FOLDED, find_words, hash_spans, mix, slices
 SHINGLE = 5
 HALVES, MINHASHES = 9, 3  # at a similarity of 0.85, a pair shares a table with a probability of 0.9996
 ALONE = np.iinfo(np.int64).min
+FILTER_PARTS = 512  # bitmaps of 32768 bits: 2 MB, whatever the number of documents
 SKETCH = 8  # 64-bit words of an odd sketch
 ODD = np.random.default_rng(7).integers(1, 2 ** 63, 2 * HALVES * MINHASHES, dtype=np.uint64) | np.uint64(1)
 
@@ -149,10 +150,32 @@ def across_components(shared: DataFrame, sets: DataFrame, roots: DataFrame, perc
     return left.join(right, "key").where(may_link).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """A bitmap of fixed size with the bit of every id set; ``may_hold`` reads it."""
+    place = F.pmod(F.col("id"), F.lit(FILTER_PARTS * 32768))
+    parts = (ids.select((place / 32768).cast("int").alias("part"), (place % 32768).alias("bit"))
+             .groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
+    bits = np.zeros((FILTER_PARTS, 4096), np.uint8)
+    for r in parts:
+        bits[r.part] = np.frombuffer(r.bits, np.uint8)
+    return bits.reshape(-1)
+
+
+def may_hold(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Whether each id may be among those of the filter; true for all that are."""
+    place = ids % (len(bits) * 8)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8)) & 1 == 1
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFrame:
-    """Those pairs (a, b) whose full sets of shingles have ``percent`` of their union in common."""
+    """Those pairs (a, b) whose full sets of shingles have ``percent`` of their union in common.
+
+    A filter of the ids in pairs goes to the texts, so that hardly any text
+    that is in no pair is shuffled.
+    """
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            batch = batch.filter(pa.array(may_hold(bits, batch.column(0).to_numpy())))
             for row, hashes, begins in shingle_hashes(batch.column(1)):
                 sets = [np.unique(hashes[a:b]).tobytes() for a, b in zip(begins, begins[1:])]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(sets)), pa.array(sets, pa.binary())], ["id", "shingles"])
@@ -166,8 +189,9 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, doc_id: str, text
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t")).join(needed, "id", "left_semi")
-    sets = saved(texts.mapInArrow(full_sets, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
+    bits = id_filter(needed)
+    texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t")).where("id is not null")
+    sets = saved(texts.mapInArrow(full_sets, "id long, shingles binary").join(needed, "id", "left_semi").dropDuplicates(["id"]), "shingles")
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long")
 
