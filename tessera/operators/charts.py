@@ -155,21 +155,22 @@ def smooth_loess(df: DataFrame, x: str, y: str, n_grid: int = 80, span: float =
     v = df.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")) \
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     st = v.agg(F.count("*").alias("n"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    # Rows with equal x weigh alike, so one row for each x meets the grid.
+    v = v.groupBy("x").agg(F.count("*").alias("times"), F.sum("y").alias("y"))
     grid = st.select("n", "lo", "hi", F.explode(F.sequence(F.lit(1), F.lit(n_grid))).alias("k")) \
         .withColumn("x0", F.col("lo") + (F.col("k") - 1) * (F.col("hi") - F.col("lo")) / (n_grid - 1))
     pairs = v.crossJoin(F.broadcast(grid.select("k", "x0", "n"))).withColumn("dist", F.abs(F.col("x") - F.col("x0")))
     q = F.floor(F.lit(span) * F.col("n")).cast("long")
-    rad = order_statistic(pairs.withColumn("__rank", q), "dist", "__rank", ["k"], p_hint=span, name="d")
+    rad = order_statistic(pairs.withColumn("__rank", q), "dist", "__rank", ["k"], name="d", weight="times")
     w = pairs.join(F.broadcast(rad), "k")
     u = F.col("dist") / F.col("d")
     wt = F.when(F.col("dist") < F.col("d"), F.pow(1 - F.pow(u, 3), 3)).otherwise(0.0)
     t = F.col("x") - F.col("x0")
     m = w.groupBy("k", "x0", "d").agg(
-        F.sum(wt).alias("s0"), F.sum(wt * t).alias("s1"), F.sum(wt * t * t).alias("s2"),
-        F.sum(wt * t * t * t).alias("s3"), F.sum(wt * t * t * t * t).alias("s4"),
+        *[F.sum(wt * F.col("times") * F.pow(t, F.lit(p))).alias(f"s{p}") for p in range(5)],
         F.sum(wt * F.col("y")).alias("t0"), F.sum(wt * t * F.col("y")).alias("t1"),
         F.sum(wt * t * t * F.col("y")).alias("t2"),
-        F.avg(F.when(F.col("dist") == 0, F.col("y"))).alias("y_at"))
+        F.max(F.when(F.col("dist") == 0, F.col("y") / F.col("times"))).alias("y_at"))
     s0, s1, s2, s3, s4 = (F.col(c) for c in ("s0", "s1", "s2", "s3", "s4"))
     t0, t1, t2 = F.col("t0"), F.col("t1"), F.col("t2")
     det = s0 * (s2 * s4 - s3 * s3) - s1 * (s1 * s4 - s3 * s2) + s2 * (s1 * s3 - s2 * s2)

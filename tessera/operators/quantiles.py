@@ -1,117 +1,76 @@
-"""Exact interpolated quantiles that scale to groups of any size.
+"""Exact quantiles for groups of any size.
 
-Spark's exact ``percentile`` keeps every distinct value of a group in one
-task, which fails when one group holds a large share of the rows. This kernel
-instead:
-
-1. computes, per group, the count and ``percentile_approx`` brackets of
-   +-4 / accuracy around each requested probability (the sketch's rank error
-   is at most ``n / accuracy``, plus one row for its ceil(p n) convention);
-2. joins the brackets back and, per group, counts the values below each
-   bracket and gathers only the values inside it (about ``8 n / accuracy``
-   values), sorted. Groups of at most ``small_group`` values gather all
-   their values instead, which is exact and bounded;
-3. reads the two order statistics at position ``1 + p (n - 1)`` and
-   interpolates between them (the usual type-7 definition).
-
-Both aggregations are partial (map-side) aggregates, and the join is against
-one row per group. If a bracket ever misses its rank, the value falls back to
-the bracket edge nearest it.
+Rows are counted per group and value first, so a frequent value is one row.
+The counted values are dealt over tasks by range, and the sizes of the ranges
+tell which of them holds a wanted rank. Only those ranges are sorted, each in
+its own task, and their running counts lead to the value at the rank.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_ACCURACY = 20_000
-# Groups this small are sorted whole; above it the bracket spans at least 10 rows.
-SMALL_GROUP = 50_000
+from tessera.session import checkpoint_root
 
 
-def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
-                    accuracy: int = DEFAULT_ACCURACY, names: Sequence[str] | None = None,
-                    count_name: str = "n", small_group: int = SMALL_GROUP) -> DataFrame:
-    """Per group: the non-missing count and the type-7 quantile at each probability.
+def _values_at(rows: DataFrame, by: Sequence[str], ranks: Sequence[Column]) -> DataFrame:
+    """Per group: ``__n`` and the values ``__at0``, ``__at1``... at the 1-based ``ranks``.
 
-    Output columns: ``by``, ``count_name``, then one double column per
-    probability named by ``names`` (default ``q_<p>``). Groups without values
-    have missing quantiles.
+    ``rows`` has the columns ``by``, ``__v``, ``__w`` (how often the value
+    counts) and ``__k``, a constant of each group. Ranks are expressions of ``__k`` and of ``__n``, the group's size.
     """
-    by = list(by)
-    probs = [float(p) for p in probs]
-    names = list(names) if names else [f"q_{str(p).replace('.', '_')}" for p in probs]
-    delta = 4.0 / accuracy
-    lo_p = [max(0.0, p - delta) for p in probs]
-    hi_p = [min(1.0, p + delta) for p in probs]
-    v = F.col(value).cast("double")
-    base = df.select(*by, v.alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
-    brackets = base.groupBy(*by).agg(
-        F.count("*").alias("__n"),
-        F.percentile_approx("__v", F.array(*[F.lit(p) for p in lo_p + hi_p]), accuracy).alias("__b"),
-    )
-    k = len(probs)
-    joined = base.join(brackets, on=by, how="inner") if by else base.crossJoin(F.broadcast(brackets))
-    aggs = [F.first("__n").alias("__n")]
-    small = F.col("__n") <= small_group
-    for i in range(k):
-        lo = F.col("__b")[i]
-        hi = F.col("__b")[k + i]
-        aggs.append(F.count_if(~small & (F.col("__v") < lo)).alias(f"__below{i}"))
-        inside = small | ((F.col("__v") >= lo) & (F.col("__v") <= hi))
-        aggs.append(F.sort_array(F.collect_list(F.when(inside, F.col("__v")))).alias(f"__in{i}"))
-        aggs.append(F.first(lo).alias(f"__lo{i}"))
-        aggs.append(F.first(hi).alias(f"__hi{i}"))
-    red = joined.groupBy(*by).agg(*aggs)
-    outs = []
-    for i, p in enumerate(probs):
-        h = F.lit(p) * (F.col("__n") - 1) + 1
-        lo_rank = F.floor(h).cast("long")
-        hi_rank = F.ceil(h).cast("long")
-        frac = h - lo_rank
-        arr, below = F.col(f"__in{i}"), F.col(f"__below{i}")
-
-        def order_stat(rank):
-            idx = rank - below
-            return (F.when(idx < 1, F.col(f"__lo{i}"))
-                    .when(idx > F.size(arr), F.col(f"__hi{i}"))
-                    .otherwise(F.element_at(arr, idx.cast("int"))))
-        a, b = order_stat(lo_rank), order_stat(hi_rank)
-        outs.append(F.when(F.col("__n") > 0, a + frac * (b - a)).alias(names[i]))
-    result = red.select(*by, F.coalesce(F.col("__n"), F.lit(0)).cast("long").alias(count_name), *outs)
-    return result
+    checkpoint_root(rows.sparkSession)
+    counted = rows.groupBy(*by, "__v").agg(F.sum("__w").alias("__m"), F.max("__k").alias("__k"))
+    # Written down, because the ranges of a second run could have other limits.
+    placed = counted.repartitionByRange(*by, "__v").withColumn("__range", F.spark_partition_id()).checkpoint()
+    group = Window.partitionBy(*by)
+    ranges = (placed.groupBy(*by, "__range").agg(F.sum("__m").alias("__size"), F.max("__k").alias("__k"))
+              .withColumn("__n", F.sum("__size").over(group))
+              .withColumn("__before", F.sum("__size").over(group.orderBy("__range").rowsBetween(Window.unboundedPreceding, 0)) - F.col("__size")))
+    holds = F.lit(False)
+    for rank in ranks:
+        holds = holds | ((F.col("__before") < rank) & (rank <= F.col("__before") + F.col("__size")))
+    ranges = ranges.where(holds).select(*[F.col(c).alias(f"__by{i}") for i, c in enumerate(by)],
+                                        F.col("__range").alias("__in"), "__n", "__before")
+    match = F.col("__range") == F.col("__in")
+    for i, c in enumerate(by):
+        match = match & F.col(c).eqNullSafe(F.col(f"__by{i}"))
+    order = Window.partitionBy(*by, "__range").orderBy("__v").rowsBetween(Window.unboundedPreceding, 0)
+    upto = placed.join(ranges, match).withColumn("__upto", F.col("__before") + F.sum("__m").over(order))
+    reached = lambda rank: (F.col("__upto") - F.col("__m") < rank) & (rank <= F.col("__upto"))
+    return upto.groupBy(*by).agg(F.max("__n").alias("__n"), *[
+        F.max(F.when(reached(rank), F.col("__v"))).alias(f"__at{i}") for i, rank in enumerate(ranks)])
 
 
-def quantiles_sql(value: str, probs: Sequence[float], names: Sequence[str]) -> str:
-    """DuckDB select list for the same quantiles (``quantile_cont`` is type 7)."""
-    return ", ".join(f"quantile_cont({value}, {p}) AS {n}" for p, n in zip(probs, names))
-
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Sequence[str] = (),
+                    names: Sequence[str] | None = None, count_name: str = "n") -> DataFrame:
+    """Per group: the non-missing count and the quantile at each probability.
 
-def order_statistic(df: DataFrame, value: str, rank_col: str, by: Sequence[str], p_hint: float,
-                    name: str = "value", accuracy: int = DEFAULT_ACCURACY, slack: float = 0.002) -> DataFrame:
+    The quantile lies at position ``1 + p (n - 1)``, between two values if
+    need be. Output columns: ``by``, ``count_name``, then one double column per
+    probability named by ``names`` (default ``q_<p>``). Groups without values
+    are left out; without ``by``, the one row then has missing quantiles.
+    """
+    by = list(by)
+    names = list(names) if names else [f"q_{str(float(p)).replace('.', '_')}" for p in probs]
+    rows = df.select(*by, F.col(value).cast("double").alias("__v"), F.lit(1).alias("__w"), F.lit(0).alias("__k")).where("__v is not null and not isnan(__v)")
+    position = [F.lit(float(p)) * (F.col("__n") - 1) + 1 for p in probs]
+    found = _values_at(rows, by, [edge(h) for h in position for edge in (F.floor, F.ceil)])
+    between = [F.col(f"__at{2 * i}") + (h - F.floor(h)) * (F.col(f"__at{2 * i + 1}") - F.col(f"__at{2 * i}"))
+               for i, h in enumerate(position)]
+    return found.select(*by, F.coalesce("__n", F.lit(0)).cast("long").alias(count_name),
+                        *[q.alias(name) for q, name in zip(between, names)])
+
+
+def order_statistic(df: DataFrame, value: str, rank_col: str, by: Sequence[str], name: str = "value",
+                    weight: str | None = None) -> DataFrame:
     """Per group, the ``rank``-th smallest value (1-based), ``rank`` a per-group constant column.
 
-    ``p_hint`` is the approximate rank / n of every group; the bracket around
-    it is widened by ``slack`` so groups whose exact ratio differs slightly
-    are still covered. Falls back to the bracket edge if ever missed.
+    With ``weight``, a whole number of each row, the row counts that often.
     """
-    by = list(by)
-    delta = 4.0 / accuracy + slack
-    lo_p, hi_p = max(0.0, p_hint - delta), min(1.0, p_hint + delta)
-    base = df.select(*by, F.col(value).cast("double").alias("__v"), F.col(rank_col).cast("long").alias("__k")) \
-        .where(F.col("__v").isNotNull())
-    st = base.groupBy(*by).agg(F.count("*").alias("__n"), F.first("__k").alias("__k"),
-                               F.percentile_approx("__v", F.array(F.lit(lo_p), F.lit(hi_p)), accuracy).alias("__b"))
-    j = base.drop("__k").join(st, on=by, how="inner")
-    lo, hi = F.col("__b")[0], F.col("__b")[1]
-    small = F.col("__n") <= SMALL_GROUP
-    red = j.groupBy(*by).agg(
-        F.first("__k").alias("__k"), F.count_if(~small & (F.col("__v") < lo)).alias("__below"),
-        F.sort_array(F.collect_list(F.when(small | ((F.col("__v") >= lo) & (F.col("__v") <= hi)), F.col("__v")))).alias("__in"),
-        F.first(lo).alias("__lo"), F.first(hi).alias("__hi"))
-    idx = F.col("__k") - F.col("__below")
-    pick = (F.when(idx < 1, F.col("__lo")).when(idx > F.size("__in"), F.col("__hi"))
-            .otherwise(F.element_at("__in", idx.cast("int"))))
-    return red.select(*by, pick.alias(name))
+    rows = df.select(*by, F.col(value).cast("double").alias("__v"), (F.col(weight) if weight else F.lit(1)).alias("__w"),
+                     F.col(rank_col).cast("long").alias("__k")).where("__v is not null")
+    return _values_at(rows, list(by), [F.col("__k")]).select(*by, F.col("__at0").alias(name))
