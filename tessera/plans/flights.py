@@ -32,13 +32,14 @@ def normalise_carrier(flights: DataFrame) -> DataFrame:
     return flights.withColumn("carrier", F.upper(F.trim("carrier")))
 
 
-def current_flights(flights: DataFrame) -> DataFrame:
-    """Latest version of every flight, carrier normalised."""
-    return latest_per_key(normalise_carrier(flights), NATURAL_KEY, "loaded_at")
-
+def load_current(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Latest version of every flight, carrier normalised: the natural key, ``loaded_at`` and ``columns``.
 
-def load_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_flights(read_table(spark, data_dir, "flights"))
+    Finding the latest version packs a row's columns into one value, so Spark
+    can't leave out unused ones by itself.
+    """
+    flights = read_table(spark, data_dir, "flights").select(*NATURAL_KEY, "loaded_at", *columns)
+    return latest_per_key(normalise_carrier(flights), NATURAL_KEY, "loaded_at")
 
 
 CURRENT_CTE = """
@@ -54,7 +55,7 @@ cur AS (
 # ---------------------------------------------------------------- monthly means
 def monthly_delay_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean departure and arrival delay per month, ranked to show the worst month."""
-    m = load_current(spark, data_dir).groupBy("month").agg(
+    m = load_current(spark, data_dir, "dep_delay", "arr_delay").groupBy("month").agg(
         F.count("*").alias("flights"), F.avg("dep_delay").alias("dep_mean"), F.avg("arr_delay").alias("arr_mean"))
     # At most twelve aggregated rows: an unpartitioned window here is bounded.
     return (m.withColumn("dep_rank", F.rank().over(Window.orderBy(F.col("dep_mean").desc_nulls_last())))
@@ -79,7 +80,7 @@ def airport_delay_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One scan emits both roles per flight, so a single aggregation covers them.
     """
-    cur = load_current(spark, data_dir)
+    cur = load_current(spark, data_dir, "dest", "dep_delay", "arr_delay")
     roles = F.explode(F.array(
         F.struct(F.lit("origin").alias("role"), F.col("origin").alias("airport"), (F.col("dep_delay") > 0).alias("late")),
         F.struct(F.lit("dest").alias("role"), F.col("dest").alias("airport"), (F.col("arr_delay") > 0).alias("late")),
@@ -105,7 +106,7 @@ FROM r LEFT JOIN airports a ON a.faa = r.airport GROUP BY role, airport, a.name
 # ---------------------------------------------------------------- join audit
 def flight_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What inner, left, right and full joins of flights to airports on destination return."""
-    return joins.join_audit(load_current(spark, data_dir), read_table(spark, data_dir, "airports"), "dest", "faa")
+    return joins.join_audit(load_current(spark, data_dir, "dest"), read_table(spark, data_dir, "airports"), "dest", "faa")
 
 
 FLIGHT_JOIN_AUDIT_SQL = f"""
@@ -125,7 +126,7 @@ FROM t, (VALUES ('inner'), ('left'), ('right'), ('full')) v(j)
 # ---------------------------------------------------------------- plane coverage
 def flight_plane_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail numbers flown against the plane register, by true anti joins."""
-    cur = load_current(spark, data_dir).select("tailnum")
+    cur = load_current(spark, data_dir, "tailnum").select("tailnum")
     planes = read_table(spark, data_dir, "planes").select("tailnum")
     cov = joins.key_coverage(cur, planes, "tailnum", "tailnum")
     rows = cur.join(planes.withColumn("__reg", F.lit(True)), "tailnum", "left").agg(
@@ -152,7 +153,7 @@ SELECT (SELECT count(DISTINCT tailnum) FROM cur) AS flown_tailnums,
 # ---------------------------------------------------------------- carrier summary
 def carrier_delay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per airline: flights, cancellations, mean delays, on-time share, exact median delay."""
-    cur = load_current(spark, data_dir)
+    cur = load_current(spark, data_dir, "dep_time", "dep_delay", "arr_delay")
     basic = cur.groupBy("carrier").agg(
         F.count("*").alias("flights"), F.count_if(F.col("dep_time").isNull()).alias("cancelled"),
         F.avg("dep_delay").alias("mean_dep_delay"), F.avg("arr_delay").alias("mean_arr_delay"),
@@ -177,7 +178,7 @@ FROM cur c LEFT JOIN airlines a ON a.carrier = c.carrier GROUP BY c.carrier, a.n
 # ---------------------------------------------------------------- timestamps
 def flight_departure_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scheduled, actual and clock departure timestamps, arrival timestamp and block minutes."""
-    cur = load_current(spark, data_dir)
+    cur = load_current(spark, data_dir, "sched_dep_time", "dep_time", "arr_time", "dep_delay")
     midnight = F.try_make_timestamp_ntz("year", "month", "day", F.lit(0), F.lit(0), F.lit(0))
     sched_dep = F.timestamp_add("MINUTE", D.clock_minutes("sched_dep_time"), midnight)
     dep_ts = D.add_minutes(sched_dep, F.col("dep_delay"))
@@ -210,7 +211,7 @@ FROM d
 # ---------------------------------------------------------------- weekday profile
 def weekday_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay and flights per weekday (Sunday = 1), with distinct weeks."""
-    cur = load_current(spark, data_dir)
+    cur = load_current(spark, data_dir, "arr_delay")
     d = D.date_from_parts("year", "month", "day")
     g = cur.select(d.alias("d"), "arr_delay").where(F.col("d").isNotNull()).groupBy(D.weekday("d").alias("weekday")).agg(
         F.count("*").alias("flights"), F.avg("arr_delay").alias("mean_arr_delay"),
@@ -233,8 +234,8 @@ FROM d GROUP BY 1, 2
 # ---------------------------------------------------------------- plane age
 def plane_age_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays of planes built 2000-2010 flying in March, May or September."""
-    cur = load_current(spark, data_dir)
-    planes = read_table(spark, data_dir, "planes")
+    cur = load_current(spark, data_dir, "tailnum", "dep_delay", "arr_delay")
+    planes = read_table(spark, data_dir, "planes").select("tailnum", "year")
     j = joins.inner_join(cur, planes, "tailnum")
     k = j.filter(F.col("year_y").between(2000, 2010) & F.col("month").isin(3, 5, 9))
     return k.groupBy("year_y", "month").agg(
@@ -255,7 +256,7 @@ WHERE p.year BETWEEN 2000 AND 2010 AND c.month IN (3, 5, 9) GROUP BY p.year, c.m
 # ---------------------------------------------------------------- boxplot
 def top_carrier_delay_boxplot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot statistics of departure delay for the five busiest airlines, by half-day."""
-    cur = load_current(spark, data_dir)
+    cur = load_current(spark, data_dir, "sched_dep_time", "dep_delay")
     top = joins.semi_join_top_k(cur, "carrier", 5)
     x = top.select("carrier", F.when(F.col("sched_dep_time") > 1200, "afternoon").otherwise("beforenoon").alias("period"),
                    "dep_delay")
@@ -311,7 +312,7 @@ LEFT JOIN cur ON cur.carrier = c.carrier AND cur.month = m.month GROUP BY c.carr
 def carrier_month_delay_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean arrival delay with one row per airline and one column per month."""
     from tessera.operators.reshape import pivot_mean
-    wide = pivot_mean(load_current(spark, data_dir), "carrier", "month", "arr_delay", levels=list(range(1, 13)))
+    wide = pivot_mean(load_current(spark, data_dir, "arr_delay"), "carrier", "month", "arr_delay", levels=list(range(1, 13)))
     return wide.select("carrier", *[F.col(str(m)).alias(f"m{m:02d}") for m in range(1, 13)])
 
 
@@ -381,7 +382,7 @@ SQL_REGIONAL_ROUTE_SEARCH_SQL = REGIONAL_ROUTE_SEARCH_SPARK_SQL.replace(":patter
 # ---------------------------------------------------------------- histogram
 def arr_delay_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay in 30 equal-width right-closed bins, empty bins included."""
-    return charts.histogram(load_current(spark, data_dir), "arr_delay", bins=30)
+    return charts.histogram(load_current(spark, data_dir, "arr_delay"), "arr_delay", bins=30)
 
 
 ARR_DELAY_HISTOGRAM_SQL = f"""
@@ -401,7 +402,7 @@ FROM s, range(1, 31) g(bin) LEFT JOIN k ON k.bin = g.bin
 # ---------------------------------------------------------------- density
 def dep_delay_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gaussian kernel density of departure delay on 512 points, rule-of-thumb bandwidth."""
-    return charts.density(load_current(spark, data_dir), "dep_delay", n_grid=512)
+    return charts.density(load_current(spark, data_dir, "dep_delay"), "dep_delay", n_grid=512)
 
 
 DEP_DELAY_DENSITY_SQL = f"""
@@ -417,7 +418,7 @@ FROM g, v GROUP BY k, gx, n, h
 # ---------------------------------------------------------------- approximate stats
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based median, 90th and 99th percentile of arrival delay per origin."""
-    q = summaries.quantiles(load_current(spark, data_dir), "arr_delay", [0.5, 0.9, 0.99], ["origin"],
+    q = summaries.quantiles(load_current(spark, data_dir, "arr_delay"), "arr_delay", [0.5, 0.9, 0.99], ["origin"],
                             names=["p50", "p90", "p99"], approx=True, accuracy=10_000)
     return q.select("origin", F.col("n").cast("long"), "p50", "p90", "p99")
 
