@@ -127,14 +127,15 @@ def polygon_contains(boundary: Column, point: Column) -> Column:
     return ~F.exists(flags, lambda f: f["edge"]) & F.exists(flags, lambda f: f["inside"])
 
 
-def spatial_join_within(points: DataFrame, areas: DataFrame, point_id: str, point: str = "point",
+def spatial_join_within(points: DataFrame, areas: DataFrame, point: str = "point",
                         boundary: str = "boundary", area_cols: tuple[str, ...] = (), cell: float = 0.01) -> DataFrame:
     """Left join of points to the polygons that strictly contain them.
 
     Polygons are exploded into the grid cells their bounding boxes cover;
     points join on their own cell, so each point meets only nearby polygons
-    and the point side is never replicated. Points inside no polygon keep
-    missing area columns. ``point_id`` must identify a point row.
+    and the point side is never replicated. Each place is looked up once,
+    however many points it has. Points inside no polygon keep missing area
+    columns.
     """
     inv = 1.0 / cell
     summ = boundary_summary(areas.select(*area_cols, boundary), boundary) \
@@ -143,13 +144,13 @@ def spatial_join_within(points: DataFrame, areas: DataFrame, point_id: str, poin
         *area_cols, boundary, "min_x", "min_y", "max_x", "max_y",
         F.explode(F.sequence(F.floor(F.col("min_x") * inv).cast("long"), F.floor(F.col("max_x") * inv).cast("long"))).alias("cx")) \
         .select("*", F.explode(F.sequence(F.floor(F.col("min_y") * inv).cast("long"), F.floor(F.col("max_y") * inv).cast("long"))).alias("cy"))
-    p = points.select(point_id, point).withColumn("cx", F.floor(F.col(point)["x"] * inv).cast("long")) \
-        .withColumn("cy", F.floor(F.col(point)["y"] * inv).cast("long"))
-    px, py = F.col(point)["x"], F.col(point)["y"]
+    px, py = F.col("__x"), F.col("__y")
+    p = (points.select(F.col(point)["x"].alias("__x"), F.col(point)["y"].alias("__y")).distinct()
+         .select("__x", "__y", F.floor(px * inv).cast("long").alias("cx"), F.floor(py * inv).cast("long").alias("cy")))
     cand = p.join(cells, ["cx", "cy"], "inner").where(
         (px >= F.col("min_x")) & (px <= F.col("max_x")) & (py >= F.col("min_y")) & (py <= F.col("max_y")))
-    hits = cand.where(polygon_contains(F.col(boundary), F.col(point))).select(point_id, *area_cols)
-    return points.join(hits, point_id, "left")
+    hits = cand.where(polygon_contains(F.col(boundary), F.struct(px.alias("x"), py.alias("y")))).select("__x", "__y", *area_cols)
+    return points.join(hits, (F.col(point)["x"] == px) & (F.col(point)["y"] == py), "left").drop("__x", "__y")
 
 
 def area_rate(df: DataFrame, cond: Column, by: list[str]) -> DataFrame:

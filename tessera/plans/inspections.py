@@ -26,8 +26,7 @@ def inspection_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def inspection_point_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community area whose polygon strictly contains each inspection location."""
     areas = read_table(spark, data_dir, "community_areas")
-    j = spatial_join_within(inspection_points(spark, data_dir), areas, "inspection_id",
-                            area_cols=("area_number", "community"))
+    j = spatial_join_within(inspection_points(spark, data_dir), areas, area_cols=("area_number", "community"))
     return j.select("inspection_id", "area_number", "community")
 
 
@@ -35,9 +34,8 @@ def inspection_area_fail_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of failed inspections per area and year, with the area boundary for a map."""
     dated = dated_inspections(spark, data_dir).where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     areas = read_table(spark, data_dir, "community_areas")
-    pts = points_from_coords(dated.withColumn("__row", F.xxhash64(*[F.col(c) for c in dated.columns])),
-                             "longitude", "latitude")
-    located = spatial_join_within(pts, areas, "__row", area_cols=("area_number",))
+    pts = points_from_coords(dated, "longitude", "latitude")
+    located = spatial_join_within(pts, areas, area_cols=("area_number",))
     g = located.groupBy("area_number", F.year("date").alias("year")).agg(
         F.count("*").alias("inspections"), F.count_if(F.col("results") == "Fail").alias("fails"))
     g = g.withColumn("prop_fail", F.col("fails") / F.col("inspections"))
