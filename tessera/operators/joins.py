@@ -3,7 +3,7 @@ suffixed, optional missing-matches-missing keys, and audits of what matched.
 
 Catalyst chooses broadcast, shuffled-hash or sort-merge; the only explicit
 broadcasts are of inputs whose size is bounded by construction (a top-k list,
-a one-row aggregate) or checked against a row limit.
+a one-row aggregate).
 """
 
 from __future__ import annotations
@@ -13,9 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count broadcast by ``broadcast_if_small``.
-BROADCAST_ROW_LIMIT = 2_000_000
-
 
 def _pairs(by) -> list[tuple[str, str]]:
     if isinstance(by, str):
@@ -84,15 +81,6 @@ def natural_join(x: DataFrame, y: DataFrame, how: str = "left") -> DataFrame:
     return join(x, y, shared, how)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when a count proves it is small.
-
-    The count is one cheap job; above the limit the plain DataFrame is
-    returned and the planner falls back to a shuffled join.
-    """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df
-
-
 def semi_join_top_k(df: DataFrame, key: str, k: int, weight: str | None = None) -> DataFrame:
     """Rows whose key is among the k most frequent (or heaviest) keys.
 
@@ -143,12 +131,9 @@ def key_coverage(x: DataFrame, y: DataFrame, left_key: str, right_key: str) -> D
             .withColumn("distinct_gap", F.col("left_keys") - F.col("right_keys")))
 
 
-def cross_join(x: DataFrame, y: DataFrame, max_right_rows: int = 100_000) -> DataFrame:
-    """Every pair of rows, allowed only when the right side is proven small."""
-    n = y.limit(max_right_rows + 1).count()
-    if n > max_right_rows:
-        raise ValueError(f"right side has more than {max_right_rows} rows; a cross join would not scale")
-    return x.crossJoin(F.broadcast(y))
+def cross_join(x: DataFrame, y: DataFrame) -> DataFrame:
+    """Every pair of rows; meant for a short ``y``, such as a grid of settings."""
+    return x.crossJoin(y)
 
 
 def bind_cols(x: DataFrame, y: DataFrame, row_key: str) -> DataFrame:

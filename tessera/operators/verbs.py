@@ -97,14 +97,12 @@ def drop_na(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
 def filter_by_scalar(df: DataFrame, column: str, op: str, scalar_df: DataFrame) -> DataFrame:
     """Compare each row with a single value computed by another query.
 
-    The one-row result is attached with a broadcast join, so the value never
-    passes through the driver.
+    The other query must return at most one row; more raise an error, and
+    without a row nothing passes.
     """
-    vname = "__scalar"
-    s = scalar_df.select(F.col(scalar_df.columns[0]).alias(vname))
     ops = {">": lambda a, b: a > b, ">=": lambda a, b: a >= b, "<": lambda a, b: a < b,
            "<=": lambda a, b: a <= b, "==": lambda a, b: a == b, "!=": lambda a, b: a != b}
-    return df.crossJoin(F.broadcast(s.limit(1))).filter(ops[op](F.col(column), F.col(vname))).drop(vname)
+    return df.filter(ops[op](F.col(column), scalar_df.select(scalar_df.columns[0]).scalar()))
 
 
 def filter_at_extreme(df: DataFrame, column: str, by: Sequence[str] = (), largest: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from tessera.functions import strings as S
 from tessera.functions.distributions import norm_ppf, norm_ppf_col, t_ppf, t_sf2
 from tessera.operators import joins, quantiles, reshape, summaries, verbs
 from tessera.operators.resample import dense_row_index, kfold, rank_by_value, stratified_split
+from tessera.plans import flights
 from tessera.sources.files import clean_names, repair_names, sequence_table
 
 
@@ -53,12 +54,12 @@ def test_grouped_summary_and_missing_rules(spark):
     assert nd == 6
 
 
-def test_exact_quantiles_bracket_path_matches_numpy(spark):
+def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(0)
     vals = np.round(rng.normal(size=5000), 2)  # many ties
     df = spark.createDataFrame([(int(i % 3), float(v)) for i, v in enumerate(vals)], "g int, v double")
     probs = [0.0, 0.01, 0.25, 0.5, 0.9, 1.0]
-    q = quantiles.exact_quantiles(df, "v", probs, ["g"], accuracy=1000, small_group=10).collect()
+    q = quantiles.exact_quantiles(df, "v", probs, ["g"]).collect()
     for r in q:
         expect = np.quantile(vals[np.arange(len(vals)) % 3 == r.g], probs)
         got = [r[f"q_{str(p).replace('.', '_')}"] for p in probs]
@@ -200,6 +201,28 @@ def test_names_and_sequences(spark):
     assert sequence_table(spark, "int", 1, 5).count() == 5
 
 
+def test_exact_quantiles_with_one_value_in_most_rows(spark):
+    df = spark.range(200_000).selectExpr("if(id % 10 < 9, 5.0D, id / 7.0D) as v", "if(id % 3 = 0, null, 'a') as g")
+    vals = df.toPandas()
+    probs = [0.02, 0.5, 0.93, 0.999]
+    for r in quantiles.exact_quantiles(df, "v", probs, ["g"], names=list("abcd")).collect():
+        own = vals.v[vals.g.isna() if r.g is None else vals.g == r.g]
+        assert r.n == len(own) and np.allclose(r[2:], np.quantile(own, probs))
+
+
+def test_filter_by_scalar_refuses_several_rows(spark):
+    df = spark.range(5)
+    assert verbs.filter_by_scalar(df, "id", ">", df.selectExpr("avg(id)")).count() == 2
+    assert verbs.filter_by_scalar(df, "id", ">", df.where("id > 9")).count() == 0
+    with pytest.raises(Exception, match="SCALAR_SUBQUERY_TOO_MANY_ROWS"):
+        verbs.filter_by_scalar(df, "id", ">", df).collect()
+
+
+def test_current_flights_read_only_the_columns_used(spark, sf_tiny):
+    plan = flights.monthly_delay_means(spark, sf_tiny)._jdf.queryExecution().executedPlan().toString()
+    assert "arr_delay" in plan and not any(c in plan for c in ("tailnum", "distance", "sched_arr_time"))
+
+
 def test_empty_input(spark):
     e = spark.createDataFrame([], "g string, x double")
     assert summaries.mean_by(e, "x", ["g"]).count() == 0

@@ -63,7 +63,7 @@ def test_made_up_shapes(spark):
     pts = [(1, 3.0, 3.0), (2, 1.5, 1.5), (3, 4.0, 2.0), (4, 0.0, 0.0), (5, 1.0, 1.5), (6, 10.5, 2.5),
            (7, 11.5, 2.0), (8, 11.5, 0.5), (9, 50.0, 50.0), (10, 11.0, 2.0)]
     points = spark.createDataFrame(pts, "id int, x double, y double").select("id", F.struct("x", "y").alias("point"))
-    got = {r.id: r.area_number for r in spatial_join_within(points, areas, "id", area_cols=("area_number",), cell=1.0).collect()}
+    got = {r.id: r.area_number for r in spatial_join_within(points, areas, area_cols=("area_number",), cell=1.0).collect()}
     assert got == {1: 1, 2: None, 3: None, 4: None, 5: None, 6: 2, 7: None, 8: 2, 9: None, 10: None}
     summ = {r.area_number: r for r in boundary_summary(areas).collect()}
     assert summ[1].parts == 1 and summ[1].rings == 2 and summ[1].holes == 1 and summ[1].vertices == 8
