@@ -28,6 +28,7 @@ from tessera.llm.spans import FOLDED, find_words, hash_spans, mix, slices
 SHINGLE = 5
 HALVES, MINHASHES = 9, 3  # at a similarity of 0.85, a pair shares a table with a probability of 0.9996
 ALONE = np.iinfo(np.int64).min
+FILTER_PARTS = 512  # bitmaps of 32768 bits each: 2 MB in all, whatever the number of documents
 SKETCH = 8  # 64-bit words of an odd sketch
 ODD = np.random.default_rng(7).integers(1, 2 ** 63, 2 * HALVES * MINHASHES, dtype=np.uint64) | np.uint64(1)
 
@@ -149,6 +150,20 @@ def across_components(shared: DataFrame, sets: DataFrame, roots: DataFrame, perc
     return left.join(right, "key").where(may_link).select(F.col("l_doc_id").alias("a"), F.col("r_doc_id").alias("b"))
 
 
+def maybe_among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``id`` may be among ``ids``: all that are, and few others.
+
+    Bitmaps of a fixed total size go to the rows, so rows needn't be shuffled
+    to be left out. Each row meets only the one bitmap of its part.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(FILTER_PARTS * 32768))
+    part, bit = F.shiftright(place, 15).cast("int"), F.pmod(place, F.lit(32768))
+    maps = ids.select(part.alias("part"), bit.alias("bit")).groupBy("part").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(bit, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.withColumn("part", part).join(F.broadcast(maps), "part")
+    return found.where(F.bit_get(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(*rows.columns)
+
+
 def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, doc_id: str, text: str) -> DataFrame:
     """Those pairs (a, b) whose full sets of shingles have ``percent`` of their union in common."""
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,7 +181,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, doc_id: str, text
                 keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t")).join(needed, "id", "left_semi")
+    texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t"))
+    texts = maybe_among(texts, needed).join(needed, "id", "left_semi")
     sets = saved(texts.mapInArrow(full_sets, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long")
