@@ -182,7 +182,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, percent: int, doc_id: str, text
             yield pa.RecordBatch.from_arrays([c.filter(pa.array(keep, pa.bool_())) for c in batch.columns[:2]], ["a", "b"])
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     texts = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("t"))
-    texts = maybe_among(texts, needed).join(needed, "id", "left_semi")
+    texts = maybe_among(texts, needed).join(needed, "id")  # a semi join would be moved before the filter
     sets = saved(texts.mapInArrow(full_sets, "id long, shingles binary").dropDuplicates(["id"]), "shingles")
     side = lambda c: sets.select(F.col("id").alias(c), F.col("shingles").alias(f"{c}_set"))
     return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_set", "b_set").mapInArrow(compare, "a long, b long")
