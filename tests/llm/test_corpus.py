@@ -96,6 +96,13 @@ def test_near_copies_in_a_family_that_its_smallest_id_does_not_link(spark):
     assert {x.doc_id: x.component_id for x in minhash.near_copies(docs).collect()} == root
 
 
+def test_id_filter_loses_no_id(spark):
+    rows, some = spark.range(20_000), spark.range(-50, 20_000, 50)
+    found = {r.id for r in minhash.maybe_among(rows, some).collect()}
+    assert found >= set(range(0, 20_000, 50)) and len(found) < 500
+    assert minhash.maybe_among(rows, some.where("id is null")).isEmpty()
+
+
 def test_line_runs(spark, empty):
     rows = [(1, "a\nb\nc\nd", "", 0), (2, "x\na\nb\nc\ny", "", 0), (3, None, "", 0), (4, "a\nb", "", 0), (5, "q\nq\nq\nq\nq", "", 0),
             (2, "x\na\nb\nc\ny", "", 0), (6, "\n\n\n\n", "", 0)]
