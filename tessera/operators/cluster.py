@@ -4,7 +4,7 @@ silhouettes.
 All runs advance together: each Lloyd step is one job that assigns every
 point to its nearest centre in every run (the centres are a small broadcast
 table) and averages the assigned points per (run, cluster). Runs stop when
-their centres stop moving; final centres are the means of their points.
+no point changes its cluster; final centres are the means of their points.
 """
 
 from __future__ import annotations
@@ -44,7 +44,7 @@ def kmeans_runs(points: DataFrame, id_col: str, cols: Sequence[str], ks: Sequenc
     init = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= F.col("k")) \
         .select("k", "start", (F.col("r") - 1).cast("int").alias("cluster"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
     centres = init.collect()
-    iters = {}
+    iters, members = {}, {}
     active = {(r["k"], r["start"]) for r in centres}
     table = {(r["k"], r["start"], r["cluster"]): [r[f"c{i}"] for i in range(len(cols))] for r in centres}
     for it in range(1, max_iter + 1):
@@ -54,17 +54,18 @@ def kmeans_runs(points: DataFrame, id_col: str, cols: Sequence[str], ks: Sequenc
         ctab = spark.createDataFrame(rows, "k int, start int, cluster int, " + ", ".join(f"c{i} double" for i in range(len(cols))))
         packed = ctab.groupBy("k", "start").agg(F.collect_list(F.struct("cluster", *[f"c{i}" for i in range(len(cols))])).alias("centres"))
         a = pts.crossJoin(F.broadcast(packed)).withColumn("near", _nearest(cols))
-        new = a.groupBy("k", "start", F.col("near.cluster").alias("cluster")).agg(*[F.avg(c).alias(f"c{i}") for i, c in enumerate(cols)]).collect()
-        moved = {}
+        new = a.groupBy("k", "start", F.col("near.cluster").alias("cluster")).agg(*[F.avg(c).alias(f"c{i}") for i, c in enumerate(cols)],
+                                                                                      F.bit_xor(F.xxhash64(id_col)).alias("members")).collect()
+        now = {}
         for r in new:
             key = (r["k"], r["start"], r["cluster"])
-            v = [r[f"c{i}"] for i in range(len(cols))]
-            moved[(r["k"], r["start"])] = max(moved.get((r["k"], r["start"]), 0.0), max(abs(x - y) for x, y in zip(v, table[key])))
-            table[key] = v
+            table[key] = [r[f"c{i}"] for i in range(len(cols))]
+            now.setdefault(key[:2], {})[r["cluster"]] = r["members"]
         for run in list(active):
-            if moved.get(run, 0.0) == 0.0:
+            if now.get(run) == members.get(run):
                 active.discard(run)
                 iters[run] = it
+        members = now
     for run in active:
         iters[run] = max_iter
     rows = [(k, s, c, *v) for (k, s, c), v in table.items()]

@@ -103,3 +103,15 @@ def test_label_queries_leave_missing_vectors_out(spark, odd_dir):
     total = {r["label"]: r["n"] for r in embeddings.embedding_label_silhouette(spark, odd_dir).collect()}
     assert total[None] == n
     assert sum(r["n"] for r in embeddings.embedding_label_centroid_distance(spark, odd_dir).collect()) == n
+
+
+def test_kmeans_ends_with_centres_at_the_means_of_their_points(spark):
+    from tessera.operators.cluster import assign, kmeans_runs
+    rng = np.random.default_rng(4)
+    xy = np.concatenate([rng.normal(c, 0.3, (40, 2)) for c in (0, 3, 7)])
+    pts = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(xy)], "id int, x double, y double")
+    centres, steps = kmeans_runs(pts, "id", ["x", "y"], [2, 3], starts=2)
+    assert set(steps) == {(2, 0), (2, 1), (3, 0), (3, 1)} and max(steps.values()) < 50
+    own = assign(pts, centres, ["x", "y"]).toPandas().groupby(["k", "start", "cluster"])[["x", "y"]].mean()
+    end = centres.toPandas().set_index(["k", "start", "cluster"]).loc[own.index]
+    assert np.allclose(own, end[["c0", "c1"]])
