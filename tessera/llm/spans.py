@@ -7,6 +7,7 @@ ASCII white space; a word's identity is a 64-bit hash.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 
 SLICE = 4 << 20
 STEP = 0x9E3779B97F4A7C15  # odd, so that its powers can be inverted modulo 2 ** 64
+LONG = 32
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 
@@ -54,10 +56,13 @@ def slices(column: pa.Array, most: int = SLICE) -> Iterator[tuple[int, int, np.n
         row = to
 
 
-def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Starts and ends of all words, and for each text the number of words before it (one more entry than texts)."""
+def find_words(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of all words, and for each text the number of words before it (one more entry than texts).
+
+    ``gaps`` says of each byte whether it stands between words.
+    """
     word = np.zeros(len(data) + 2, bool)
-    word[1:-1] = ~SPACE[data]
+    word[1:-1] = ~gaps[data]
     start, end = word[1:-1] & ~word[:-2], word[1:-1] & ~word[2:]
     inner = offsets[1:-1][(offsets[1:-1] > 0) & (offsets[1:-1] < len(data))]
     start[inner] = word[inner + 1]
@@ -67,7 +72,11 @@ def find_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = EXACT) -> np.ndarray:
-    """A 64-bit hash of each span of bytes (ordered, not overlapping), equal for equal bytes."""
+    """A 64-bit hash of each span of bytes (ordered, not overlapping), equal for equal bytes.
+
+    A sum of powers modulo 2 ** 64 is fast, but long spans with a regular
+    pattern can share one. Spans above LONG bytes get a cryptographic hash.
+    """
     out, k = np.empty(len(starts), np.uint64), 0
     while k < len(starts):
         to = max(k + 1, int(np.searchsorted(ends, starts[k] + (1 << 20), "right")))
@@ -78,7 +87,11 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np
         s, e = starts[k:to] - a, ends[k:to] - a
         out[k:to] = (sums[e] - sums[s]) * down[s] + (e - s).astype(np.uint64)
         k = to
-    return mix(out)
+    out = mix(out)
+    for k in np.flatnonzero(ends - starts > LONG).tolist():
+        raw = data[starts[k]:ends[k]].tobytes()
+        out[k] = int.from_bytes(hashlib.blake2b(raw.lower() if table is FOLDED else raw, digest_size=8).digest(), "little")
+    return out
 
 
 def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

@@ -146,6 +146,17 @@ def test_automaton_against_the_tokenizers_library(docs):
     assert got == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
 
 
+def test_long_words_with_a_regular_pattern_stay_apart():
+    """Two words of 1024 letters whose sums of powers modulo 2 ** 64 are equal for every odd base."""
+    one = "".join("ab"[bin(k).count("1") & 1] for k in range(1024))
+    words = pa.array([one, one.translate(str.maketrans("ab", "ba"))])
+    byte, word = tokens.ByteLevelEncoder.shared(tokenizer("byte_bpe_50k.json")), automaton.WordEncoder.shared(tokenizer("word_bpe_49k.json"))
+    assert [x.tolist() for x in byte.encode(words)] == [byte.encode_odd(w).tolist() for w in words.to_pylist()]
+    assert [x.tolist() for part in word.encode(words) for x in part] == [e.ids for e in word.tokenizer.encode_batch(words.to_pylist(), add_special_tokens=False)]
+    (_, shingles, _), = minhash.shingle_hashes(words)
+    assert shingles[0] != shingles[1]
+
+
 def test_backoff_model_beats_word_counts(spark, empty):
     r = random.Random(9)
     phrases = [WORDS[k:k + 3] for k in range(14)]  # made up: a word tells much about the next
