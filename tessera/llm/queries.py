@@ -8,10 +8,12 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import automaton, katz, line_dedup, minhash, packing, projections, quality, suffixes, toxicity, url_filter
+from tessera.llm import automaton, katz, line_dedup, minhash, packing, projections, quality, suffixes, tokenfiles, toxicity, url_filter
+from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
 SEQUENCE_TOKENS = 2048
+TOKEN_FILE_END = 2  # the id that ends each document in token files
 HOST_RULES = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
 
 
@@ -87,3 +89,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links and the group of every vector at a cosine of 0.95."""
     return projections.near_vectors(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"), cosine=0.95)
+
+
+def token_file_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all documents to token files and read back where each lies and what its ids add up to."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    path = scratch_path(spark, "token-files")
+    width = tokenfiles.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), TOKEN_FILE_END, path)
+    return tokenfiles.read_token_files(spark, path, width).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
