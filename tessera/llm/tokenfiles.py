@@ -28,11 +28,15 @@ from tessera.llm.spans import find_words, slices, spread
 from tessera.llm.tokens import Store
 
 PART_TOKENS = 8 << 20
+LOWER = np.arange(256, dtype=np.uint8)
+LOWER[65:91] += 32
+#: 1: ASCII letters and digits, 2: ASCII punctuation that always splits from them; not "'" (as in "it's") nor "|" (as in "<|end|>").
+SIDES = np.array([1 if chr(b).isalnum() else 2 if 32 < b < 127 and chr(b) not in "'|" else 0 for b in range(128)] + [0] * 128, np.uint8)
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 class LibraryEncoder:
-    """Ids of whole texts by the tokenizers library, for vocabularies that drop white space; words are encoded once."""
+    """Ids of whole texts by the tokenizers library, for vocabularies that drop white space and case; words are encoded once."""
 
     _shared: dict[str, LibraryEncoder] = {}
 
@@ -42,8 +46,8 @@ class LibraryEncoder:
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        if len(self.tokenizer.encode("a \n\ta", add_special_tokens=False)) != 2:
-            raise ValueError("this vocabulary has tokens for white space, so words can't be encoded one by one")
+        if len(set(self.tokenizer.encode("a \n\tA ,a", add_special_tokens=False).ids)) != 2:
+            raise ValueError("this vocabulary keeps white space or case, so words can't be encoded one by one")
         self.store = Store(self.encode_new)
 
     @classmethod
@@ -61,10 +65,17 @@ class LibraryEncoder:
     def encode(self, column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """For slices of a column: the first row, the ids of all its texts, and where each text's begin, with the end."""
         for row, to, data, offsets in slices(column):
-            starts, ends, texts = find_words(data, offsets)
+            starts, ends, _ = find_words(data, offsets)
             if len(starts):
+                sides = SIDES[data]
+                begins, finishes = np.zeros((2, len(data) + 1), bool)
+                begins[1:-1] = finishes[1:-1] = sides[1:] * sides[:-1] == 2  # "word," is "word" and ","
+                begins[starts] = finishes[ends] = True
+                starts, ends = np.flatnonzero(begins), np.flatnonzero(finishes)
+                if b"<|" not in data.tobytes():
+                    data = LOWER[data]
                 at, size = self.store.lookup(data, starts, ends)
-                yield row, self.store.values[spread(at, size)], np.r_[0, np.cumsum(size)][texts]
+                yield row, self.store.values[spread(at, size)], np.r_[0, np.cumsum(size)][np.searchsorted(starts, offsets)]
             else:
                 yield row, np.zeros(0, np.uint32), np.zeros(to - row + 1, np.int64)
 

@@ -1,8 +1,10 @@
 """Token files against the tokenizers library, on rows that the test makes up."""
 
 import os
+import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tessera.llm import tokenfiles
@@ -18,6 +20,17 @@ def test_elias_fano_gives_all_integers_back(values):
         packed[len(values)]
 
 
+def test_words_cut_at_punctuation_get_the_ids_of_the_whole():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        encoder = tokenfiles.LibraryEncoder.shared(f.read())
+    r = random.Random(4)
+    letters = ["a", "S", "t", "'", "'s", ".", ",", "<", ">", "|", "=", "7", "é", "e\u0301", "\u0338", " ", "\n", "漢", "ll", "re", "<|endoftext|>", "\xa0", "İ", "Σ"]
+    texts = ["".join(r.choice(letters) for _ in range(r.randint(0, 12))) for _ in range(5000)]
+    for some in (texts, [t for t in texts if "<|" not in t]):
+        got = [ids[a:b].tolist() for _, ids, cuts in encoder.encode(pa.array(some)) for a, b in zip(cuts, cuts[1:])]
+        assert got == [e.ids for e in encoder.tokenizer.encode_batch(some, add_special_tokens=False)]
+
+
 def test_elias_fano_is_small():
     ends = np.cumsum(np.random.default_rng(1).integers(1, 1000, 50_000))
     assert len(EliasFano.pack(ends)) * 8 < 50_000 * (np.log2(ends[-1] / 50_000) + 2.5)
