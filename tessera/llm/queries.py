@@ -8,7 +8,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import automaton, katz, line_dedup, minhash, packing, projections, quality, suffixes, tokenfiles, toxicity, url_filter
+from tessera.llm import automaton, divergence, katz, line_dedup, minhash, packing, projections, quality, suffixes, tokenfiles, toxicity, url_filter
 from tessera.session import scratch_path
 from tessera.sources.tables import read_table
 
@@ -97,3 +97,8 @@ def token_file_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     path = scratch_path(spark, "token-files")
     width = tokenfiles.write_token_files(docs, tokenizer_file("word_bpe_49k.json"), TOKEN_FILE_END, path)
     return tokenfiles.read_token_files(spark, path, width).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that each uses more than its language."""
+    return divergence.audit_sources(read_table(spark, data_dir, "documents").select("text", "lang", "source"))
