@@ -1,15 +1,14 @@
 """Tokenised documents as flat binary files for training jobs.
 
-A folder holds numbered parts of documents in ascending order of their ids:
-
-* ``kind=tokens/part=N``: token ids alone, one after the other, 2 bytes each
-  (4 for vocabularies above 65536), little-endian, to be mapped into memory;
-* ``kind=index/part=N``: two Elias-Fano sequences, where each document ends in
-  the token file, and the documents' ids, after the number of rows without id.
-
-Each file ends with a line feed that is not part of its data. Spark writes and
-reads the files, so any store that it knows will do, and a lost executor
-leaves no half-written part.
+A folder holds numbered parts of documents in ascending order of their ids,
+one file each in ``part=N/tokens=M``. A file begins with its M token ids, one
+after the other, 2 bytes each (4 for vocabularies above 65536), little-endian,
+to be mapped into memory. Behind them stand the number of rows without id (8
+bytes) and two Elias-Fano sequences: where each document ends, and the other
+documents' ids. A line feed closes the file.
+
+Spark writes and reads the files, so any store that it knows will do, and a
+lost executor leaves no half-written part.
 """
 
 from __future__ import annotations
@@ -124,9 +123,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, p
         known = np.array([k for k in keys if k is not None], np.int64)
         ends = np.cumsum([len(i) // width for i in ids])
         index = np.array([len(keys) - len(known)], "<i8").tobytes() + EliasFano.pack(ends) + EliasFano.pack(known)
-        part = (span << 32) + number
-        return pa.RecordBatch.from_arrays([pa.array([b"".join(ids), index], pa.binary()), pa.array(["tokens", "index"]), pa.array([part, part], pa.int64())],
-                                          ["data", "kind", "part"])
+        return pa.RecordBatch.from_arrays([pa.array([b"".join([*ids, index])], pa.binary()), pa.array([(span << 32) + number]), pa.array(ends[-1:])],
+                                          ["data", "part", "tokens"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, ids, size, number, span = [], [], 0, 0, 0
@@ -141,8 +139,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, p
         if keys:
             yield files(span, number, keys, ids)
     # The text writer puts a string's bytes into the file as they are.
-    ordered.mapInArrow(gather, "data binary, kind string, part long").select(
-        F.col("data").cast("string").alias("data"), "kind", "part").write.partitionBy("kind", "part").text(path)
+    ordered.mapInArrow(gather, "data binary, part long, tokens long").select(
+        F.col("data").cast("string").alias("data"), "part", "tokens").write.partitionBy("part", "tokens").text(path)
     return width
 
 
@@ -152,20 +150,19 @@ def read_token_files(spark: SparkSession, path: str, width: int = 2) -> DataFram
     files = spark.read.format("binaryFile").load(path)
     if "part" not in files.columns:  # an empty table leaves no parts
         return spark.createDataFrame([], DOCUMENTS)
-    # Sizes come from the folder's listing; the sum runs over one row for each part.
-    sizes = files.where("kind = 'tokens'").select("part", F.expr(f"(length - 1) div {width}").alias("n"))
-    before = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    side = lambda kind: files.where(F.col("kind") == kind).select("part", F.col("content").alias(kind))
+    # Sizes stand in the folders' names; the sum runs over one row for each part, and saved, it's known to be small.
+    sizes = files.select(F.col("part").cast("long").alias("part"), F.col("tokens").cast("long").alias("tokens"))
+    before = saved(sizes.select("part", (F.sum("tokens").over(Window.orderBy("part")) - F.col("tokens")).alias("before")), "parts")
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for tokens, index, first in zip(batch["tokens"], batch["index"], batch["before"].to_pylist()):
-                index = index.as_buffer()
-                ends = EliasFano(index, 8)
-                known = EliasFano(index, 8 + ends.size).values()
-                nameless = int(np.frombuffer(index, "<i8", 1)[0])
+            for content, tokens, first in zip(batch["content"], batch["tokens"].to_pylist(), batch["before"].to_pylist()):
+                content, at = content.as_buffer(), width * tokens
+                nameless = int(np.frombuffer(content, "<i8", 1, at)[0])
+                ends = EliasFano(content, at + 8)
+                known = EliasFano(content, at + 8 + ends.size).values()
                 keys = pa.array(np.r_[np.zeros(nameless, np.int64), known], mask=np.arange(len(ends)) < nameless)
-                ids = np.frombuffer(tokens.as_buffer(), f"<u{width}", len(tokens.as_buffer()) // width)
+                ids = np.frombuffer(content, f"<u{width}", tokens)
                 cuts = np.r_[0, ends.values()]
                 for k in range(0, len(ends), 2000):
                     some = cuts[k:k + 2001]
@@ -173,5 +170,5 @@ def read_token_files(spark: SparkSession, path: str, width: int = 2) -> DataFram
                         [keys.slice(k, len(some) - 1), pa.array(some[:-1] + first), pa.array(np.diff(some)),
                          pa.array([ids[a:b].astype("<u4").tobytes() for a, b in zip(some.tolist(), some[1:].tolist())], pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
-    return side("tokens").join(side("index"), "part").join(before, "part").select("tokens", "index", "before").mapInArrow(
+    return files.join(before, "part").select("content", F.col("tokens").cast("long").alias("tokens"), "before").mapInArrow(
         documents, DOCUMENTS)

@@ -51,7 +51,9 @@ def test_round_trip_through_files(spark, tmp_path):
     assert [r.doc_id for r in got] == [i if known else None for known, i, _ in want]
     assert sorted((r.doc_id is not None, r.doc_id or 0, np.frombuffer(r.ids, "<u4").tolist()) for r in got) == want
     assert [r.start for r in got] == np.cumsum([0, *[r.n_tokens for r in got]])[:-1].tolist()
-    flat = b"".join(p.read_bytes()[:-1] for p in sorted(tmp_path.glob("files/kind=tokens/*/*.txt"), key=lambda p: int(p.parent.name[5:])))
+    parts = sorted(tmp_path.glob("files/*/*/*.txt"), key=lambda p: int(p.parts[-3][5:]))
+    flat = b"".join(p.read_bytes()[:2 * int(p.parent.name[7:])] for p in parts)
+    assert len(parts) > 5
     assert np.frombuffer(flat, "<u2").tolist() == [i for r in got for i in np.frombuffer(r.ids, "<u4").tolist()]
 
 
