@@ -79,24 +79,6 @@ class LibraryEncoder:
                 yield row, np.zeros(0, np.uint32), np.zeros(to - row + 1, np.int64)
 
 
-def encode_documents(docs: DataFrame, tokenizer: str, end_id: int, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id`` and ``ids``: the ids of each whole text and ``end_id``, in 2 or 4 bytes each as the vocabulary needs.
-
-    A null text counts as empty: it is the end alone.
-    """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = LibraryEncoder.shared(tokenizer)
-        kind = id_type(encoder.tokenizer.get_vocab_size(), end_id)
-        end = np.array([end_id], kind).tobytes()
-        for batch in batches:
-            for row, ids, cuts in encoder.encode(batch.column(1)):
-                ids = ids.astype(kind)
-                packed = [ids[a:b].tobytes() + end for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, len(packed)), pa.array(packed, pa.binary())], ["doc_id", "ids"])
-    return docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text")).mapInArrow(
-        encode, "doc_id long, ids binary")
-
-
 def id_type(vocabulary: int, end_id: int) -> str:
     """The width of an id in the files."""
     return "<u2" if max(vocabulary - 1, end_id) < 1 << 16 else "<u4"
@@ -108,16 +90,16 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, p
 
     Returns the bytes of one token id, which a reader needs. Rows without an
     id come first; rows with one id in common stand together, ordered by their
-    tokens. A part ends with the document that brings it to ``part_tokens``,
+    texts. A null text counts as empty: it is the end alone. A part ends with the document that brings it to ``part_tokens``,
     so memory stays bounded whatever the order's ranges hold. An empty table
     leaves an empty folder.
     """
     from tokenizers import Tokenizer
     kind = id_type(Tokenizer.from_str(tokenizer).get_vocab_size(), end_id)
     width = np.dtype(kind).itemsize
-    encoded = saved(encode_documents(docs, tokenizer, end_id, doc_id, text), "tokens")
+    rows = docs.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{text}`").alias("text"))
     # Ranges go by the ids alone, and each keeps its place in the order as number of its partition.
-    ordered = encoded.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "ids").withColumn("range", F.spark_partition_id())
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text").withColumn("range", F.spark_partition_id())
 
     def files(span: int, number: int, keys: list[int | None], ids: list[bytes]) -> pa.RecordBatch:
         known = np.array([k for k in keys if k is not None], np.int64)
@@ -127,15 +109,19 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int, path: str, p
                                           ["data", "part", "tokens"])
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder, end = LibraryEncoder.shared(tokenizer), np.array([end_id], kind).tobytes()
         keys, ids, size, number, span = [], [], 0, 0, 0
         for batch in batches:
-            for key, raw, span in zip(*(c.to_pylist() for c in batch.columns)):
-                keys.append(key)
-                ids.append(raw)
-                size += len(raw)
-                if size >= part_tokens * width:
-                    yield files(span, number, keys, ids)
-                    keys, ids, size, number = [], [], 0, number + 1
+            names = batch["doc_id"].to_pylist()
+            for row, found, cuts in encoder.encode(batch["text"]):
+                found, span = found.astype(kind), batch["range"][0].as_py()
+                for key, a, b in zip(names[row:], cuts.tolist(), cuts[1:].tolist()):
+                    keys.append(key)
+                    ids.append(found[a:b].tobytes() + end)
+                    size += b - a + 1
+                    if size >= part_tokens:
+                        yield files(span, number, keys, ids)
+                        keys, ids, size, number = [], [], 0, number + 1
         if keys:
             yield files(span, number, keys, ids)
     # The text writer puts a string's bytes into the file as they are.
