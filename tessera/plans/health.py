@@ -12,19 +12,19 @@ import math
 from functools import lru_cache
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import cut_breaks
-from tessera.operators import evaluate, linear
+from tessera.operators import evaluate, forest, linear
 from tessera.operators.features import Prep, class_weights, fit_prep
 from tessera.operators.quantiles import exact_quantiles
 from tessera.operators.resample import kfold, pearson, stratified_split
 from tessera.operators.summaries import describe
 from tessera.session import scratch_path
-from tessera.sources.tables import read_table
+from tessera.sources.tables import read_table, table_version
 
 # Survey answers in table order: twelve yes/no answers, three counts, five codes.
 BINARY = ["high_bp", "high_chol", "smoker", "stroke", "myocardial", "phys_activity", "fruit", "vegetables",
@@ -42,12 +42,13 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @lru_cache(maxsize=8)
-def _prep_cached(spark: SparkSession, data_dir: str) -> Prep:
+def _prep_of(spark: SparkSession, data_dir: str, version: str) -> Prep:
     return fit_prep(labelled(spark, data_dir).where("split = 'train'"), BINARY, NUMERIC, CATEGORICAL)
 
 
 def prep_for(spark: SparkSession, data_dir: str) -> Prep:
-    return _prep_cached(spark, data_dir)
+    """The preparation for the survey as it is now; fitted once for each version of the table."""
+    return _prep_of(spark, data_dir, table_version(spark, data_dir, "health_survey"))
 
 
 def prepared(spark: SparkSession, data_dir: str, prep: Prep | None = None) -> DataFrame:
@@ -268,7 +269,7 @@ class LogisticModel:
 
 
 @lru_cache(maxsize=8)
-def _logistic_cached(spark: SparkSession, data_dir: str) -> LogisticModel:
+def _logistic_of(spark: SparkSession, data_dir: str, version: str) -> LogisticModel:
     prep = prep_for(spark, data_dir)
     tr = prepared(spark, data_dir, prep).where("split = 'train'").select("label", array_to_vector("features").alias("fv"))
     n = tr.count()
@@ -283,7 +284,7 @@ def _logistic_cached(spark: SparkSession, data_dir: str) -> LogisticModel:
 
 
 def logistic_model(spark: SparkSession, data_dir: str) -> LogisticModel:
-    return _logistic_cached(spark, data_dir)
+    return _logistic_of(spark, data_dir, table_version(spark, data_dir, "health_survey"))
 
 
 def scored_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -402,14 +403,16 @@ def diabetes_permutation_importance(spark: SparkSession, data_dir: str, repeats:
 ORIGINAL_UNITS = NUMERIC
 
 
+def _tree_of(spark: SparkSession, data_dir: str, max_depth: int = 10, seed: int = 17) -> DecisionTreeClassificationModel:
+    tr = prepared(spark, data_dir).where("split = 'train'").select("label", array_to_vector("features").alias("fv"))
+    return DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=max_depth, impurity="gini", maxBins=64, seed=seed).fit(tr)
+
+
 def diabetes_decision_tree(spark: SparkSession, data_dir: str, max_depth: int = 10, seed: int = 17) -> DataFrame:
     """Gini decision tree (depth at most 10) as a node table, thresholds of counts in original units."""
-    from pyspark.ml.classification import DecisionTreeClassifier
     from tessera.operators.classify import tree_nodes
     prep = prep_for(spark, data_dir)
-    tr = prepared(spark, data_dir, prep).where("split = 'train'").select("label", array_to_vector("features").alias("fv"))
-    model = DecisionTreeClassifier(featuresCol="fv", labelCol="label", maxDepth=max_depth, impurity="gini",
-                                   maxBins=64, seed=seed).fit(tr)
+    model = _tree_of(spark, data_dir, max_depth, seed)
     names = prep.feature_names()
     rows = []
     for nd in tree_nodes(model._java_obj):
@@ -425,35 +428,95 @@ def diabetes_decision_tree(spark: SparkSession, data_dir: str, max_depth: int =
                                        "threshold double, n long, positive_share double")
 
 
-def diabetes_forest_ablation(spark: SparkSession, data_dir: str, trees: int = 500, seed: int = 23) -> DataFrame:
+FOREST_TREES = 500
+
+
+@lru_cache(maxsize=8)
+def _forest_of(spark: SparkSession, data_dir: str, version: str, trees: int, seed: int) -> forest.Forest:
+    prep = prep_for(spark, data_dir)
+    train = prepared(spark, data_dir, prep).where("split = 'train'").select("label", "features")
+    return forest.fit_forest(train, "features", "label", _number_places(prep), len(prep.feature_names()), trees, seed)
+
+
+def _number_places(prep: Prep) -> list[int]:
+    return [k for k, (_, _, kind) in enumerate(prep.feature_names()) if kind == "numeric"]
+
+
+def forest_scores(spark: SparkSession, data_dir: str, rows: DataFrame, key: str, trees: int = FOREST_TREES, seed: int = 23) -> DataFrame:
+    """``key`` and ``probability`` of rows with ``features``, by the forest; grown once for each version of the survey."""
+    model = _forest_of(spark, data_dir, table_version(spark, data_dir, "health_survey"), trees, seed)
+    return forest.predict_forest(model, rows, "features", _number_places(prep_for(spark, data_dir)), key)
+
+
+def diabetes_forest_ablation(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES) -> DataFrame:
     """Random forest of 500 trees, and the AUC lost when each raw column is set to its training median or mode.
 
-    All 20 ablated copies of the test rows are stacked and scored by one
-    forest transform; AUCs come from one grouped aggregation.
+    The test rows and their 20 changed copies are scored together; AUCs come
+    from one grouped aggregation.
     """
-    from pyspark.ml.classification import RandomForestClassifier
     prep = prep_for(spark, data_dir)
-    data = prepared(spark, data_dir, prep)
-    tr = data.where("split = 'train'").select("label", array_to_vector("features").alias("fv"))
-    forest = RandomForestClassifier(featuresCol="fv", labelCol="label", numTrees=trees, featureSubsetStrategy="sqrt",
-                                    impurity="gini", maxDepth=30, maxBins=32, minInstancesPerNode=1, bootstrap=True,
-                                    subsamplingRate=1.0, seed=seed, maxMemoryInMB=2048, cacheNodeIds=True,
-                                    checkpointInterval=10).fit(tr)
-    test = data.where("split = 'test'")
-    variants = spark.createDataFrame([("__base",)] + [(c,) for c in RAW_FEATURES], "variant string")
-    stacked = test.crossJoin(F.broadcast(variants))
-    over = {c: F.when(F.col("variant") == c, F.lit(float(prep.fill[c]))).otherwise(F.col(c).cast("double")) for c in RAW_FEATURES}
-    stacked = stacked.withColumn("fv", array_to_vector(prep.transform(stacked, "f", over)))
-    scored = forest.transform(stacked.select("variant", "label", "fv")) \
-        .withColumn("score", vector_to_array("probability")[1])
-    auc = evaluate.roc_auc(scored, "label", "score", by=["variant"])
-    base = auc.where(F.col("variant") == "__base").select(F.col("auc").alias("base_auc"))
-    ab = auc.where(F.col("variant") != "__base").crossJoin(F.broadcast(base))
-    out = ab.select(F.col("variant").alias("feature"), "base_auc", F.col("auc").alias("ablated_auc"),
-                    (F.col("base_auc") - F.col("auc")).alias("drop"))
+    test = prepared(spark, data_dir, prep).where("split = 'test'").drop("features")
+    variants = F.explode(F.sequence(F.lit(0), F.lit(len(RAW_FEATURES)))).alias("variant")
+    stacked = test.select("*", variants)
+    over = {c: F.when(F.col("variant") == k, F.lit(float(prep.fill[c]))).otherwise(F.col(c).cast("double")) for k, c in enumerate(RAW_FEATURES, 1)}
+    stacked = stacked.select((F.col("respondent_id") * (len(RAW_FEATURES) + 1) + F.col("variant")).alias("copy"), "variant", "label",
+                             prep.transform(stacked, "features", over))
+    scored = forest_scores(spark, data_dir, stacked.select("copy", "features"), "copy", trees).join(stacked.select("copy", "variant", "label"), "copy")
+    auc = evaluate.roc_auc(scored, "label", "probability", by=["variant"])
+    base = auc.where("variant = 0").select(F.col("auc").alias("base_auc"))
+    name = F.element_at(F.array(*map(F.lit, RAW_FEATURES)), F.col("variant"))
+    out = auc.where("variant > 0").crossJoin(F.broadcast(base)).select(
+        name.alias("feature"), "base_auc", F.col("auc").alias("ablated_auc"), (F.col("base_auc") - F.col("auc")).alias("drop"))
     return out.withColumn("rank", F.row_number().over(Window.orderBy(F.col("drop").desc(), "feature")).cast("int"))
 
 
+AGE_LABELS = ["18-24", *[f"{a}-{a + 4}" for a in range(25, 80, 5)], "80+"]
+
+
+def diabetes_lifestyle_risk(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES) -> DataFrame:
+    """Mean risk by age and by exercise, fruit and vegetables, with the five riskiest and the five safest groups marked."""
+    test = prepared(spark, data_dir).where("split = 'test'")
+    age = F.coalesce(F.get(F.array(*map(F.lit, AGE_LABELS)), F.col("age_bracket").cast("int") - 1), F.lit("other"))
+    lifestyle = F.concat_ws("_", *[F.coalesce(F.col(c).cast("string"), F.lit("NA")) for c in ("phys_activity", "fruit", "vegetables")])
+    groups = test.select("respondent_id", age.alias("age_label"), lifestyle.alias("lifestyle")).join(
+        forest_scores(spark, data_dir, test.select("respondent_id", "features"), "respondent_id", trees), "respondent_id").groupBy(
+        "age_label", "lifestyle").agg(F.count("*").alias("respondents"), F.avg("probability").alias("mean_risk"))
+    # At most 14 ages by 27 lifestyles.
+    high, low = (F.row_number().over(Window.orderBy(o, "age_label", "lifestyle")) for o in (F.desc("mean_risk"), F.asc("mean_risk")))
+    return groups.withColumns({"high": high, "low": low}).select(
+        "age_label", "lifestyle", "respondents", "mean_risk", F.when(F.col("high") <= 5, "high").when(F.col("low") <= 5, "low").alias("extreme"))
+
+
+def diabetes_classifier_comparison(spark: SparkSession, data_dir: str, trees: int = FOREST_TREES) -> DataFrame:
+    """Every classifier's confusion counts, rates and AUC on the same test respondents."""
+    test = prepared(spark, data_dir).where("split = 'test'")
+    share = labelled(spark, data_dir).where("split = 'train'").agg(F.avg(LABEL).alias("probability"))
+    answers = test.select("respondent_id", "label")
+    scored = {
+        "baseline": answers.crossJoin(F.broadcast(share)),
+        "logistic": diabetes_logistic_classifier(spark, data_dir).withColumnRenamed("score", "probability"),
+        "svm": diabetes_svm_calibrated(spark, data_dir),
+        "tree": _tree_of(spark, data_dir).transform(test.select("label", array_to_vector("features").alias("fv"))).withColumn(
+            "probability", vector_to_array("probability")[1]),
+        "forest": answers.join(forest_scores(spark, data_dir, test.select("respondent_id", "features"), "respondent_id", trees), "respondent_id"),
+    }
+    rows = None
+    for model, df in scored.items():
+        one = df.select(F.lit(model).alias("model"), F.col("label").cast("int").alias("label"), F.col("probability").cast("double").alias("probability"))
+        rows = one if rows is None else rows.unionByName(one)
+    yes, said = F.col("label") == 1, F.col("probability") >= 0.5
+    counts = rows.groupBy("model").agg(F.count("*").alias("n"), F.count_if(yes & said).alias("tp"), F.count_if(~yes & said).alias("fp"),
+                                       F.count_if(yes & ~said).alias("fn"), F.count_if(~yes & ~said).alias("tn"))
+    rate = lambda a, b: F.coalesce(F.try_divide(a, b), F.lit(0.0))
+    auc = evaluate.roc_auc(rows, "label", "probability", by=["model"]).select("model", F.when(
+        (F.col("positives") > 0) & (F.col("negatives") > 0), F.col("auc")).alias("auc"))
+    return counts.join(auc, "model").select(
+        "model", "n", "tp", "fp", "fn", "tn", ((F.col("tp") + F.col("tn")) / F.col("n")).alias("accuracy"),
+        rate(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"), rate(F.col("tp"), F.col("tp") + F.col("fn")).alias("recall"),
+        rate(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn")).alias("f1"), "auc",
+        F.rank().over(Window.orderBy(F.desc_nulls_last("auc"))).cast("int").alias("auc_rank"))
+
+
 # ---------------------------------------------------------------- SVM and perceptron
 def diabetes_svm_calibrated(spark: SparkSession, data_dir: str, folds: int = 5, seed: int = 29) -> DataFrame:
     """Linear SVM (squared hinge, C = 1) with sigmoid calibration over five stratified folds."""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,6 +15,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def table_version(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Changes whenever a file of the table is added, removed or written again; only the folder's listing is read.
+
+    What was fitted on a table may be reused as long as this stays the same.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(table_path(data_dir, name))
+    marks = F.xxhash64("path", "length", F.unix_micros("modificationTime")).cast("decimal(20,0)")
+    return str(tuple(files.agg(F.count("*"), F.sum(marks)).first()))
+
+
 def register_views(spark: SparkSession, data_dir: str, names: list[str]) -> None:
     """Register tables as temporary views under their own names, for SQL jobs."""
     for n in names:
