@@ -12,7 +12,7 @@ import math
 from functools import lru_cache
 
 import numpy as np
-from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression
+from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier, LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,7 +24,8 @@ from tessera.operators.quantiles import exact_quantiles
 from tessera.operators.resample import kfold, pearson, stratified_split
 from tessera.operators.summaries import describe
 from tessera.session import scratch_path
-from tessera.sources.tables import read_table, table_version
+from tessera.sources.tables import read_table, table_path, table_version
+from tessera.streaming.scoring import score_stream
 
 # Survey answers in table order: twelve yes/no answers, three counts, five codes.
 BINARY = ["high_bp", "high_chol", "smoker", "stroke", "myocardial", "phys_activity", "fruit", "vegetables",
@@ -260,6 +261,12 @@ class LogisticModel:
     def __init__(self, prep: Prep, intercept: float, coef: np.ndarray, path: str | None = None):
         self.prep, self.intercept, self.coef, self.path = prep, intercept, coef, path
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LogisticModel:
+        """A saved classifier with its preparation."""
+        model = LogisticRegressionModel.load(f"{path}/model")
+        return cls(Prep.load(spark, f"{path}/prep"), float(model.intercept), np.array(model.coefficients.toArray()), path)
+
     def margin(self, features: str = "features") -> F.Column:
         return F.aggregate(F.zip_with(F.col(features), F.array(*[F.lit(float(c)) for c in self.coef]), lambda a, b: a * b),
                            F.lit(self.intercept), lambda acc, t: acc + t)
@@ -298,6 +305,23 @@ def diabetes_logistic_classifier(spark: SparkSession, data_dir: str) -> DataFram
     return s.select("respondent_id", "label", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def diabetes_stream_scoring(spark: SparkSession, data_dir: str, work_dir: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Predicted risk of every respondent without a label, scored once as the survey's files arrive.
+
+    The saved classifier (by default the one of the labelled rows) is loaded
+    and never refitted. ``work_dir`` keeps the scores and the progress, so a
+    stopped job goes on where it was.
+    """
+    model = LogisticModel.load(spark, model_path or logistic_model(spark, data_dir).path)
+    work, source = work_dir or scratch_path(spark, "diabetes-scores"), table_path(data_dir, "health_survey")
+
+    def score(rows: DataFrame) -> DataFrame:
+        scored = rows.select("respondent_id", model.prep.transform(rows)).withColumn("score", model.score())
+        return scored.select("respondent_id", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return score_stream(spark, source, spark.read.parquet(source).schema, "respondent_id", F.col(LABEL).isNull(), score,
+                        f"{work}/scores", f"{work}/_checkpoint", max_files=1000)
+
+
 def logistic_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test AUC, accuracy and the classification report of the logistic classifier."""
     s = diabetes_logistic_classifier(spark, data_dir)

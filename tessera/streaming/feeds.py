@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tessera.functions.dates import date_from_parts, parse_mdy
 from tessera.sources.ingest import FLIGHT_KEY, FLIGHTS_SCHEMA, INSPECTIONS_SCHEMA, validate_flights
-from tessera.streaming.current import merge_latest
+from tessera.streaming.current import _is_dir, merge_latest, read_current
 
 
 def read_stream(spark: SparkSession, schema, source: str, max_files: int | None = None) -> DataFrame:
     """Stream Parquet files with a declared schema from a folder, or one named file in its folder."""
-    from tessera.streaming.current import _is_dir
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -27,7 +26,8 @@ def read_stream(spark: SparkSession, schema, source: str, max_files: int | None
     return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def _run_available(query) -> None:
+def run_available(query) -> None:
+    """Wait for a query that stops by itself, and raise what it failed with."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -50,26 +50,32 @@ def stream_current_flights(spark: SparkSession, source: str, target: str, checkp
         if exclude_invalid:
             v = v.where("valid")
         v = v.drop("valid", "reason").withColumn("flight_month", F.col("year") * 100 + F.col("month"))
-        touched = merge_latest(spark, v, target, FLIGHT_KEY, "loaded_at", "flight_month")
+        touched = merge_latest(spark, v, target, FLIGHT_KEY, "loaded_at", "flight_month", batch_id)
         if daily and touched:
-            cur = spark.read.parquet(target).where(F.col("flight_month").isin(touched))
+            cur = read_current(spark, target, "flight_month", touched)
             agg = cur.groupBy("flight_month", "origin", date_from_parts("year", "month", "day").alias("flight_date")).agg(
                 F.count("*").alias("flights"), F.count_if(F.col("dep_time").isNull()).alias("cancelled"),
                 F.avg("dep_delay").alias("mean_dep_delay"))
             agg.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("flight_month").parquet(daily)
 
     q = raw.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run_available(q)
+    run_available(q)
 
 
 def current_flights_table(spark: SparkSession, target: str) -> DataFrame:
-    t = spark.read.parquet(target)
+    """The current flights, with the number of versions delivered of each; no rows if none was delivered."""
+    t = read_current(spark, target, "flight_month")
     cols = [f.name for f in FLIGHTS_SCHEMA.fields]
+    if t is None:
+        return spark.createDataFrame([], FLIGHTS_SCHEMA).withColumn("versions", F.lit(0).cast("long"))
     return t.select(*cols, F.size("seen_versions").cast("long").alias("versions"))
 
 
 def daily_origin_table(spark: SparkSession, daily: str) -> DataFrame:
-    return spark.read.parquet(daily).select("origin", F.col("flight_date").cast("date"), "flights", "cancelled", "mean_dep_delay")
+    schema = "flight_month int, origin string, flight_date date, flights long, cancelled long, mean_dep_delay double"
+    if not _is_dir(spark, daily):
+        return spark.createDataFrame([], schema).drop("flight_month")
+    return spark.read.schema(schema).parquet(daily).select("origin", F.col("flight_date").cast("date"), "flights", "cancelled", "mean_dep_delay")
 
 
 def stream_inspection_results(spark: SparkSession, source: str, out: str, checkpoint: str,
@@ -89,7 +95,7 @@ def stream_inspection_results(spark: SparkSession, source: str, out: str, checkp
 
     q = counts.writeStream.outputMode("complete").foreachBatch(on_batch) \
         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    _run_available(q)
+    run_available(q)
 
 
 def inspection_results_table(spark: SparkSession, out: str) -> DataFrame:
