@@ -7,10 +7,12 @@ of colour groups and facets.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -206,3 +208,67 @@ def qq_normal(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
                   F.regr_intercept("ordered", "theoretical").alias("intercept"),
                   F.corr("ordered", "theoretical").alias("r"))
     return pts.crossJoin(F.broadcast(fit)).select(F.col("i").cast("long"), "theoretical", "ordered", "slope", "intercept", "r")
+
+
+def smoother_rows(x: np.ndarray, at: np.ndarray, span: float) -> np.ndarray:
+    """What each value of y adds to the local quadratic fit at ``at``: one row for each place; NaN where there is no fit."""
+    out, q = np.full((len(at), len(x)), np.nan), int(span * len(x))
+    for row, x0 in enumerate(at if q else []):
+        t = x - x0
+        d = np.partition(np.abs(t), q - 1)[q - 1]
+        if d == 0:
+            out[row] = (t == 0) / (t == 0).sum()
+            continue
+        w = np.where(np.abs(t) < d, (1 - np.abs(t / d) ** 3) ** 3, 0)
+        design = np.vander(t / d, 3, increasing=True)
+        normal = (design * w[:, None]).T @ design
+        if np.linalg.matrix_rank(normal, hermitian=True) == 3:
+            out[row] = np.linalg.solve(normal, np.eye(3)[0]) @ (design * w[:, None]).T
+    return out
+
+
+def smooth_series(spark: SparkSession, x: np.ndarray, y: np.ndarray, span: float = 0.75, block: int = 512) -> DataFrame:
+    """Local quadratic smooth of a short series at its own places, with a 95% confidence band.
+
+    For series that a driver can hold, such as one value a day. The smoother
+    matrix L has a row for each place, so it's worked out in blocks, and the
+    traces that give the degrees of freedom are sums over pairs of blocks.
+    Returns ``x``, ``trend``, ``std_error``, ``lower`` and ``upper``; null
+    where they are undefined.
+    """
+    x, y = np.asarray(x, float), np.asarray(y, float)
+    starts = range(0, len(x), block)
+
+    def left_over(first: int) -> np.ndarray:
+        """Rows of I - L."""
+        rows = -smoother_rows(x, x[first:first + block], span)
+        rows[np.arange(len(rows)), first + np.arange(len(rows))] += 1
+        return rows
+
+    def traces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for a, b in zip(pdf.a, pdf.b):
+                one = left_over(a)
+                both = one @ (one if a == b else left_over(b)).T
+                yield pd.DataFrame({"first": [np.trace(both) if a == b else 0.0], "second": [(both ** 2).sum() * (1 if a == b else 2)],
+                                    "rss": [((one @ y) ** 2).sum() if a == b else 0.0]})
+
+    def fits(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for a in pdf.a:
+                rows = smoother_rows(x, x[a:a + block], span)
+                yield pd.DataFrame({"x": x[a:a + block], "trend": rows @ y, "size": np.sqrt((rows ** 2).sum(1))})
+    spread = lambda rows, schema: spark.createDataFrame(rows, schema).repartition(max(1, min(len(rows), 200)))
+    if not len(x):
+        return spark.createDataFrame([], "x double, trend double, std_error double, lower double, upper double")
+    sums = spread([(a, b) for a in starts for b in starts if a <= b], "a int, b int").mapInPandas(
+        traces, "first double, second double, rss double").agg(
+        *[F.sum(c) for c in ("first", "second", "rss")], F.count_if(F.coalesce(F.isnan("second") | F.col("second").isNull(), F.lit(True)))).first()
+    *sums, without_fit = sums
+    first, second, rss = (v or 0.0 for v in sums)
+    known = not without_fit and first > 1e-9 and second > 0
+    s, t = (math.sqrt(rss / first), t_ppf(0.975, first ** 2 / second)) if known else (math.nan, math.nan)
+    points = spread([(a,) for a in starts], "a int").mapInPandas(fits, "x double, trend double, size double")
+    error = F.col("size") * F.lit(s)
+    columns = {"trend": F.col("trend"), "std_error": error, "lower": F.col("trend") - F.lit(t) * error, "upper": F.col("trend") + F.lit(t) * error}
+    return points.select("x", *[F.nanvl(c, F.lit(None).cast("double")).alias(n) for n, c in columns.items()])

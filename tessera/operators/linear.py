@@ -24,7 +24,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.distributions import norm_sf2, t_ppf, t_sf2
+from tessera.functions.distributions import f_sf, norm_sf2, t_ppf, t_sf2
+from tessera.operators.neighbours import with_previous
 
 
 @dataclass
@@ -368,3 +369,33 @@ def ols_table(fit: OlsFit, spark) -> DataFrame:
             for t, c, s, tt, p, lo, hi in zip(fit.terms, fit.coef, fit.std_error, fit.t, fit.p_value, fit.ci_low, fit.ci_high)]
     return spark.createDataFrame(rows, "term string, coef double, std_error double, t double, p_value double, "
                                        "ci_low double, ci_high double, n long, rank int, r2 double, adj_r2 double")
+
+
+DIAGNOSTICS = ("n long, df_model int, df_resid long, f_stat double, f_p_value double, log_lik double, aic double, bic double, skew double, "
+               "kurtosis double, jarque_bera double, jb_p_value double, durbin_watson double")
+
+
+def residual_diagnostics(rows: DataFrame, order: str, rank: int) -> DataFrame:
+    """One row of fit statistics from outcomes ``y`` and residuals ``e`` of a model of that rank.
+
+    ``order`` is the sequence for the Durbin-Watson statistic. All but the
+    first three columns are null if no degrees of freedom are left or the fit
+    is perfect.
+    """
+    steps = with_previous(rows, [], [order], ["e"])
+    means = rows.agg(F.avg("e").alias("mean_e"), F.avg("y").alias("mean_y"))
+    d = F.col("e") - F.col("mean_e")
+    s = steps.crossJoin(F.broadcast(means)).agg(
+        F.count("*").alias("n"), F.sum(F.col("e") ** 2).alias("rss"), F.sum((F.col("y") - F.col("mean_y")) ** 2).alias("tss"),
+        *[F.avg(d ** k).alias(f"m{k}") for k in (2, 3, 4)], F.sum((F.col("e") - F.col("previous.e")) ** 2).alias("steps")).first()
+    n, free = s["n"], s["n"] - rank
+    known = free > 0 and s["rss"] > 1e-20 * s["tss"]
+    values = [None] * 10
+    if known:
+        f = (s["tss"] - s["rss"]) / (rank - 1) / (s["rss"] / free) if rank > 1 else None
+        log_lik = -n / 2 * (math.log(2 * math.pi * s["rss"] / n) + 1)
+        skew, kurtosis = s["m3"] / s["m2"] ** 1.5, s["m4"] / s["m2"] ** 2
+        jb = n / 6 * (skew ** 2 + (kurtosis - 3) ** 2 / 4)
+        values = [f, f_sf(f, rank - 1, free) if f is not None else None, log_lik, 2 * rank - 2 * log_lik, rank * math.log(n) - 2 * log_lik,
+                  skew, kurtosis, jb, math.exp(-jb / 2), (s["steps"] or 0.0) / s["rss"]]
+    return rows.sparkSession.createDataFrame([(n, rank - 1, free, *values)], DIAGNOSTICS)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tessera.functions import dates as D
 from tessera.functions.columns import safe_ratio
 from tessera.operators import charts, joins, summaries
+from tessera.operators.neighbours import with_previous
 from tessera.operators.quantiles import exact_quantiles
 from tessera.operators.resample import dense_row_index
 from tessera.operators.verbs import latest_per_key
@@ -462,3 +463,70 @@ SELECT manufacturer, count(*) AS planes, avg(seats) AS mean_seats, stddev_samp(s
        count(*) FILTER (WHERE year IS NULL) AS missing_year
 FROM planes GROUP BY manufacturer
 """
+
+
+# ---------------------------------------------------------------- flights in order
+def departure_delay_carryover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per origin, how the delay of a departure goes with the delay of the one before it."""
+    kept = load_current(spark, data_dir, "sched_dep_time", "dep_delay").where("dep_delay is not null")
+    order = ["year", "month", "day", "sched_dep_time", "carrier", "flight"]
+    pairs = with_previous(kept.select("origin", *order, "dep_delay"), ["origin"], order, ["dep_delay"]).select(
+        "origin", F.col("dep_delay").alias("y"), F.col("previous.dep_delay").alias("x"))
+    both = lambda c: F.when(F.col("x").isNotNull(), F.col(c))
+    varies = (F.min(both("x")) < F.max(both("x"))) & (F.min(both("y")) < F.max(both("y")))
+    return pairs.groupBy("origin").agg(
+        F.count("x").alias("pairs"), F.avg(F.when(F.col("x") > 0, F.col("y"))).alias("after_late"),
+        F.avg(F.when(F.col("x") <= 0, F.col("y"))).alias("after_on_time"), F.when(varies, F.corr(both("x"), both("y"))).alias("correlation"))
+
+
+DEPARTURE_DELAY_CARRYOVER_SQL = f"""
+WITH {CURRENT_CTE},
+p AS (SELECT origin, dep_delay AS y, lag(dep_delay) OVER (PARTITION BY origin ORDER BY year, month, day, sched_dep_time, carrier, flight) AS x
+      FROM cur WHERE dep_delay IS NOT NULL)
+SELECT origin, count(x) AS pairs, avg(y) FILTER (WHERE x > 0) AS after_late, avg(y) FILTER (WHERE x <= 0) AS after_on_time,
+       CASE WHEN min(x) < max(x) AND min(y) FILTER (WHERE x IS NOT NULL) < max(y) FILTER (WHERE x IS NOT NULL) THEN corr(y, x) END AS correlation
+FROM p GROUP BY origin
+"""
+
+
+def daily_delay_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flights and mean arrival delay of every day, with a local smooth and its 95% confidence band."""
+    days = load_current(spark, data_dir, "arr_delay").withColumn("flight_date", D.date_from_parts("year", "month", "day")).where(
+        "flight_date is not null").groupBy("flight_date").agg(F.count("*").alias("flights"), F.avg("arr_delay").alias("mean_delay"))
+    known = days.where("mean_delay is not null").select(F.unix_date("flight_date").alias("x"), "mean_delay").orderBy("x").collect()  # a row for each day
+    trend = charts.smooth_series(spark, [r[0] for r in known], [r[1] for r in known])
+    return days.join(trend, F.unix_date("flight_date") == F.col("x"), "left").select(
+        "flight_date", "flights", "mean_delay", "trend", "std_error", "lower", "upper")
+
+
+CORRECTED = ["dep_time", "sched_dep_time", "dep_delay", "arr_time", "sched_arr_time", "arr_delay", "tailnum", "dest", "air_time", "distance",
+             "hour", "minute", "time_hour"]
+MEASURES = ("dep_delay", "arr_delay", "air_time", "distance")
+
+
+def flight_correction_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the feed, what the latest delivery of a flight changed against the earliest."""
+    flights = normalise_carrier(read_table(spark, data_dir, "flights"))
+    row = F.struct("loaded_at", *CORRECTED)
+    ends = flights.groupBy(*NATURAL_KEY).agg(F.min(row).alias("old"), F.max(row).alias("new")).where("old.loaded_at < new.loaded_at")
+    sums = []
+    for c in CORRECTED:
+        old, new = F.col(f"old.{c}"), F.col(f"new.{c}")
+        moved = new - old if c in MEASURES else None
+        total = lambda v: F.coalesce(F.sum(v), F.lit(0.0)) if moved is not None else F.lit(None).cast("double")
+        sums.append(F.struct(F.lit(c).alias("column_name"), F.count("*").alias("flights"), F.count_if(~old.eqNullSafe(new)).alias("changed"),
+                             F.count_if(old.isNull() & new.isNotNull()).alias("filled"), F.count_if(old.isNotNull() & new.isNull()).alias("emptied"),
+                             total(moved).alias("net_change"), total(F.abs(moved) if moved is not None else None).alias("abs_change")))
+    return ends.agg(F.array(*sums).alias("columns")).select(F.inline("columns"))
+
+
+FLIGHT_CORRECTION_IMPACT_SQL = """
+WITH f AS (SELECT * REPLACE (upper(trim(carrier)) AS carrier) FROM flights),
+e AS (SELECT """ + ", ".join(f"arg_min({{'v': {c}}}, loaded_at).v AS old_{c}, arg_max({{'v': {c}}}, loaded_at).v AS new_{c}" for c in CORRECTED) + """
+      FROM f GROUP BY year, month, day, carrier, flight, origin HAVING count(DISTINCT loaded_at) > 1)
+""" + " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count(*) AS flights, count(*) FILTER (WHERE old_{c} IS DISTINCT FROM new_{c}) AS changed,
+       count(*) FILTER (WHERE old_{c} IS NULL AND new_{c} IS NOT NULL) AS filled, count(*) FILTER (WHERE old_{c} IS NOT NULL AND new_{c} IS NULL) AS emptied,
+       {f'coalesce(sum(new_{c} - old_{c}), 0)' if c in MEASURES else 'NULL'}::DOUBLE AS net_change,
+       {f'coalesce(sum(abs(new_{c} - old_{c})), 0)' if c in MEASURES else 'NULL'}::DOUBLE AS abs_change
+FROM e""" for c in CORRECTED)

@@ -3,10 +3,12 @@ community area through a point-in-polygon join."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.dates import WEEKDAY_ABBR, floor_week, parse_mdy, weekday
+from tessera.functions.strings import str_trim
+from tessera.operators.neighbours import with_previous
 from tessera.operators.spatial import boundary_summary, points_from_coords, spatial_join_within
 from tessera.sources.tables import read_table
 
@@ -75,3 +77,61 @@ SELECT c.week_start, sum(c) AS inspections, sum(f) AS fails, sum(f) / sum(c) AS
 FROM c JOIN b ON b.week_start = c.week_start AND b.rn = 1 GROUP BY c.week_start
 """
 
+
+
+COMMENTS = " - Comments:"
+
+
+def violation_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered findings of every inspection: code, title and the inspector's comment."""
+    once = read_table(spark, data_dir, "inspections").select("inspection_id", "violations").distinct()
+    pieces = once.select("inspection_id", F.posexplode(F.split("violations", r" \| ", -1)).alias("at", "piece"))
+    code = F.nullif(F.regexp_extract("piece", r"^([0-9]+)\. ", 1), F.lit(""))
+    pieces = pieces.withColumn("code", code).withColumn("rest", F.when(code.isNull(), F.col("piece")).otherwise(
+        F.substring("piece", F.length("code") + 3, F.length("piece"))))
+    mark = F.instr("rest", F.lit(COMMENTS))
+    text = lambda c: F.nullif(str_trim(c), F.lit(""))
+    return pieces.select("inspection_id", (F.col("at") + 1).alias("position"), "code",
+                         text(F.when(mark > 0, F.substring("rest", F.lit(1), mark - 1)).otherwise(F.col("rest"))).alias("title"),
+                         text(F.when(mark > 0, F.substring("rest", mark + len(COMMENTS), F.length("rest")))).alias("comment"))
+
+
+FINDINGS_CTE = r"""
+once AS (SELECT DISTINCT inspection_id, violations FROM inspections WHERE violations IS NOT NULL),
+piece AS (SELECT inspection_id, unnest(string_split(violations, ' | ')) AS piece, generate_subscripts(string_split(violations, ' | '), 1) AS position FROM once),
+coded AS (SELECT *, nullif(regexp_extract(piece, '^([0-9]+)\. ', 1), '') AS code FROM piece),
+rest AS (SELECT *, CASE WHEN code IS NULL THEN piece ELSE substring(piece, length(code) + 3) END AS rest, instr(rest, ' - Comments:') AS mark FROM coded),
+findings AS (
+    SELECT inspection_id, position::INT AS position, code,
+           nullif(regexp_replace(CASE WHEN mark > 0 THEN left(rest, mark - 1) ELSE rest END, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS title,
+           nullif(regexp_replace(CASE WHEN mark > 0 THEN substring(rest, mark + 12) END, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g'), '') AS comment
+    FROM rest)
+"""
+VIOLATION_FINDINGS_SQL = f"WITH {FINDINGS_CTE} SELECT * FROM findings"
+
+
+def repeat_violation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per violation code, how often a business cited for it is cited again at its next visit, and how soon that is."""
+    codes = violation_findings(spark, data_dir).where("code is not null").groupBy("inspection_id").agg(F.collect_set("code").alias("codes"))
+    visits = dated_inspections(spark, data_dir).where("license_no is not null").select("license_no", "date", "inspection_id").distinct()
+    visits = visits.join(codes, "inspection_id", "left").select("license_no", "date", "inspection_id", F.coalesce("codes", F.array().cast("array<string>")).alias("codes"))
+    rows = with_previous(visits, ["license_no"], ["date", "inspection_id"], ["date", "codes"])
+    cited = rows.select(F.explode("codes").alias("code")).groupBy("code").agg(F.count("*").alias("citations"))
+    later = rows.select(F.explode("previous.codes").alias("code"), "codes", F.date_diff("date", "previous.date").alias("days"))
+    again = later.groupBy("code").agg(F.count("*").alias("followed"), F.count_if(F.array_contains("codes", F.col("code"))).alias("repeated"),
+                                      F.avg("days").alias("mean_days"))
+    return cited.join(again, "code", "left").na.fill(0, ["followed", "repeated"]).select(
+        "code", "citations", "followed", "repeated", F.try_divide("repeated", "followed").alias("repeat_rate"), "mean_days")
+
+
+REPEAT_VIOLATION_RATES_SQL = rf"""
+WITH {FINDINGS_CTE},
+dated AS (SELECT DISTINCT inspection_id, license_no, CASE WHEN regexp_full_match(trim(inspection_date), '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+                 THEN try_strptime(trim(inspection_date), '%m/%d/%Y')::DATE END AS date FROM inspections),
+visits AS (SELECT *, lead(inspection_id) OVER w AS next_id, lead(date) OVER w AS next_date FROM dated
+           WHERE license_no IS NOT NULL AND date IS NOT NULL WINDOW w AS (PARTITION BY license_no ORDER BY date, inspection_id)),
+cited AS (SELECT DISTINCT inspection_id, code FROM findings WHERE code IS NOT NULL)
+SELECT c.code, count(*) AS citations, count(next_id) AS followed, count(n.code) AS repeated,
+       CASE WHEN count(next_id) > 0 THEN count(n.code) / count(next_id) END AS repeat_rate, avg(next_date - date) AS mean_days
+FROM visits v JOIN cited c USING (inspection_id) LEFT JOIN cited n ON n.inspection_id = v.next_id AND n.code = c.code GROUP BY c.code
+"""

@@ -250,6 +250,14 @@ def salary_ols_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return linear.ols_table(fit, spark)
 
 
+def salary_model_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """F test, likelihood, shape of the residuals and their autocorrelation for the 17-predictor regression."""
+    fit = linear.ols_from_gram(_model_gram(spark, data_dir))
+    rows = model_rows(spark, data_dir)
+    error = F.col(TARGET) - F.lit(float(fit.coef[0])) - sum((F.col(c) * F.lit(float(b)) for c, b in zip(PREDICTORS, fit.coef[1:])), F.lit(0.0))
+    return linear.residual_diagnostics(rows.select("record_id", F.col(TARGET).alias("y"), error.alias("e")), "record_id", fit.rank)
+
+
 def salary_incremental_r2(spark: SparkSession, data_dir: str) -> DataFrame:
     """R squared of the full model over that of the best single predictor, on the same rows."""
     g = _model_gram(spark, data_dir)

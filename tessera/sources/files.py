@@ -24,9 +24,9 @@ def csv_scan(spark: SparkSession, path: str | list[str], schema: T.StructType |
 
 
 def csv_scan_named(spark: SparkSession, path: str, names: Sequence[str], header: bool = False,
-                   trim: bool = True) -> DataFrame:
-    """CSV whose columns get the given names (replacing a header if present); cells trimmed."""
-    r = spark.read.option("header", header).option("inferSchema", True) \
+                   trim: bool = True, na: str = "NA") -> DataFrame:
+    """CSV whose columns get the given names (replacing a header if present); cells trimmed, empty ones and ``na`` missing."""
+    r = spark.read.option("header", header).option("inferSchema", True).option("nullValue", na) \
         .option("ignoreLeadingWhiteSpace", trim).option("ignoreTrailingWhiteSpace", trim)
     df = r.csv(path)
     if len(df.columns) != len(names):

@@ -41,6 +41,12 @@ INSPECTIONS_SCHEMA = T.StructType([
     T.StructField("longitude", T.DoubleType()),
 ])
 
+SALARIES_SCHEMA = (
+    "record_id long, submitted_at timestamp_ntz, company string, title string, location string, total_comp double, base_salary double, "
+    "stock_grants double, bonus double, years_experience double, years_at_company double, gender string, deg_masters int, deg_bachelors int, "
+    "deg_doctorate int, deg_highschool int, deg_somecollege int, race_asian int, race_white int, race_multi int, race_black int, "
+    "race_hispanic int, race string, education string, age int, height_inches string, zodiac int, sat string, gpa string, other_details string")
+
 FLIGHT_KEY = ["year", "month", "day", "carrier", "flight", "origin"]
 
 

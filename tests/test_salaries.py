@@ -115,3 +115,20 @@ def test_gram_fold_subtraction_is_exact(spark, sf_small):
     comb = linear.combine(list(folds.values()))
     assert comb.n == total.n
     assert np.allclose(comb.centered_cross(), total.centered_cross(), rtol=1e-9)
+
+
+def test_model_diagnostics_against_numpy(spark, sf_small):
+    got = S.salary_model_diagnostics(spark, sf_small).toPandas().iloc[0]
+    rows = S.model_rows(spark, sf_small).toPandas().sort_values("record_id")
+    x, y = np.column_stack([np.ones(len(rows)), rows[S.PREDICTORS]]).astype(float), rows[S.TARGET].to_numpy(float)
+    beta, _, rank, _ = np.linalg.lstsq(x, y, rcond=None)
+    e = y - x @ beta
+    rss, n = (e ** 2).sum(), len(y)
+    m2, m3, m4 = (((e - e.mean()) ** k).mean() for k in (2, 3, 4))
+    log_lik = -n / 2 * (np.log(2 * np.pi * rss / n) + 1)
+    want = {"n": n, "df_model": rank - 1, "df_resid": n - rank, "f_stat": (((y - y.mean()) ** 2).sum() - rss) / (rank - 1) / (rss / (n - rank)),
+            "log_lik": log_lik, "aic": 2 * rank - 2 * log_lik, "bic": rank * np.log(n) - 2 * log_lik, "skew": m3 / m2 ** 1.5, "kurtosis": m4 / m2 ** 2,
+            "jarque_bera": n / 6 * (m3 ** 2 / m2 ** 3 + (m4 / m2 ** 2 - 3) ** 2 / 4), "durbin_watson": (np.diff(e) ** 2).sum() / rss}
+    for name, value in want.items():
+        assert got[name] == pytest.approx(value, rel=1e-6), name
+    assert 0 <= got.f_p_value < 0.05
