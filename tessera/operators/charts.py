@@ -188,15 +188,11 @@ def smooth_logistic(model_coefs: DataFrame, grid: DataFrame, x: str) -> DataFram
         .withColumn("probability", 1.0 / (1.0 + F.exp(-z)))
 
 
-def qq_normal(df: DataFrame, value: str, buckets: int = 64) -> DataFrame:
-    """Normal Q-Q points at Filliben plotting positions, with the fitted line.
-
-    Positions come from the distributed rank kernel: range buckets on the
-    value, a row number within each bucket and broadcast bucket offsets.
-    """
+def qq_normal(df: DataFrame, value: str) -> DataFrame:
+    """Normal Q-Q points at Filliben plotting positions, with the fitted line."""
     from tessera.operators.resample import rank_by_value
     v = df.select(F.col(value).cast("double").alias("ordered")).where(F.col("ordered").isNotNull())
-    r = rank_by_value(v, "ordered", "i", buckets=buckets)
+    r = rank_by_value(v, "ordered", "i")
     n = v.agg(F.count("*").alias("n"))
     r = r.crossJoin(F.broadcast(n))
     nn = F.col("n").cast("double")

@@ -176,7 +176,7 @@ def test_rank_kernels_are_dense_and_layout_free(spark):
     a = {r.id: r.i for r in dense_row_index(df, ["id"], "i", buckets=8).collect()}
     b = {r.id: r.i for r in dense_row_index(df.repartition(5), ["id"], "i", buckets=8).collect()}
     assert sorted(a.values()) == list(range(1, 3001)) and a == b
-    r = rank_by_value(df, "v", "i", buckets=8).orderBy("i").collect()
+    r = rank_by_value(df, "v", "i", rows_at_once=8).orderBy("i").collect()
     assert [x.i for x in r] == list(range(1, 3001))
     assert all(r[j].v <= r[j + 1].v for j in range(len(r) - 1))
 
