@@ -22,7 +22,6 @@ from tessera.llm.common import saved
 from tessera.llm.spans import find_words, slices, spread
 from tessera.llm.tokens import Store
 
-LABELLED_ROWS = 20_000  # rows that the lexicon is learnt from, at most
 STEMS = (4, 5)
 AROUND = 4  # words on each side that can make a hit a quotation
 QUOTES = "\"'“”„«»‘’‹›"
@@ -131,7 +130,7 @@ def learn_lexicon(labelled: DataFrame, text: str = "text", toxic: str = "toxic")
              .agg(F.sum("toxic").alias("bad"), F.count("*").alias("all"))
              .where((F.col("bad") >= max(3, n // 200)) & (F.col("bad") >= 0.97 * F.col("all"))))
     found = (rows.where("toxic = 1").select("text", F.explode("terms").alias("term")).join(F.broadcast(marks), "term")
-             .groupBy("text").agg(F.collect_list("term").alias("terms")).collect())  # of LABELLED_ROWS documents at most
+             .groupBy("text").agg(F.collect_list("term").alias("terms")).collect())  # bounded by the labelled rows used
     having = defaultdict(list)
     for k, row in enumerate(found):
         for term in row["terms"]:
@@ -199,25 +198,30 @@ def fit_weights(patterns: list[tuple[tuple[int, ...], int, int]]) -> np.ndarray:
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic") -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", toxic: str = "toxic",
+                   labelled_rows: int = 20_000) -> DataFrame:
     """Score every whole text: ``doc_id``, hits of each kind and ``score``, the probability that it is toxic.
 
     ``labels`` (``doc_id``, ``toxic``) are the rows to learn from; the lexicon
-    uses LABELLED_ROWS of them, drawn by hash, the weights all. Null and empty
+    uses ``labelled_rows`` of them at most, drawn by hash, the weights all.
+    Every further hit of a kind counts, each less than the one before. An empty
+    table gives no rows. Null and empty
     texts have no hits and get the lowest score. Without labels the lexicon is
     empty. Repeated rows get equal scores.
     """
     known = labels.where(F.col(f"`{doc_id}`").isNotNull() & F.col(f"`{toxic}`").isNotNull()).select(
         F.col(f"`{doc_id}`").alias("id"), F.col(f"`{toxic}`").alias("toxic")).dropDuplicates(["id"])
-    some = known.orderBy(F.xxhash64("id"), "id").limit(LABELLED_ROWS)
+    some = known.orderBy(F.xxhash64("id"), "id").limit(labelled_rows)
     texts = docs.select(F.col(f"`{doc_id}`").alias("id"), F.col(f"`{text}`").alias("text")).join(F.broadcast(some), "id")
     counted = saved(count_hits(docs, learn_lexicon(texts), doc_id, text), "hits")
     kinds = ("terms", "misspelt", "quoted")
-    few = [F.least(F.col(k), F.lit(3)).alias(k) for k in kinds]
+    # Half steps of the logarithm: 1, 1.5, 2, 2.5 ... for 1, 2, 3, 5 ... hits, so few patterns differ.
+    strength = lambda k: F.round(2 * F.log2(1 + F.col(k))) / 2
+    few = [strength(k).alias(k) for k in kinds]
     patterns = (counted.select("doc_id", *few).join(known, F.col("doc_id") == F.col("id")).groupBy(*kinds)
-                .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).collect())  # at most 4 ** 3 rows
+                .agg(F.count("*").alias("n"), F.sum("toxic").alias("bad")).collect())
     weights = fit_weights([(tuple(r[k] for k in kinds), r["n"], r["bad"]) for r in patterns])
     odds = F.lit(float(weights[0]))
     for kind, weight in zip(kinds, weights[1:]):
-        odds = odds + F.least(F.col(kind), F.lit(3)) * F.lit(float(weight))
+        odds = odds + strength(kind) * F.lit(float(weight))
     return counted.withColumn("score", 1 / (1 + F.exp(-odds)))

@@ -201,3 +201,18 @@ def test_longest_host_rule_wins(spark):
     rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow"}
     table = spark.createDataFrame([(u, v, None) for u, v in urls], "url string, want string, bad boolean")
     assert all(r.verdict == r.row.want for r in url_filter.judge_urls(table, table, rules).collect())
+
+
+def test_toxic_texts_are_told_apart_by_learnt_words(spark, empty):
+    """Made-up insults: learnt from labelled rows, found misspelt in others, and more of them always score higher."""
+    r = random.Random(12)
+    text = lambda bad: " ".join(r.choice(WORDS) for _ in range(40)) + "".join(f" {r.choice(['grobblefink', 'snarvelwort', 'plunderhock'])} you" for _ in range(bad))
+    rows = [(k, text(k % 2 * 2), k % 2) for k in range(200)]
+    more = [(1000, "the garden grobblefnik you", 0), (1001, "the garden", 0), (1002, None, 0), (1003, "", 0),
+            *[(2000 + n, "river " + "snarvelwort " * n, 0) for n in (1, 3, 6, 50)]]
+    docs = spark.createDataFrame([(i, t, "r", 1) for i, t, _ in rows + more], SCHEMA)
+    labels = spark.createDataFrame([(i, y) for i, _, y in rows if i % 5], "doc_id long, toxic int")
+    score = {x.doc_id: x.score for x in toxicity.score_toxicity(docs, labels).collect()}
+    assert all((score[i] >= 0.5) == y for i, _, y in rows) and score[1000] >= 0.5 > score[1001] == score[1002] == score[1003]
+    assert score[2001] < score[2003] < score[2006] <= score[2050]
+    assert toxicity.score_toxicity(empty, labels).count() == 0
