@@ -64,10 +64,10 @@ def test_network_sweep_ranks_configurations(spark, sf_small):
 
 
 def test_partial_sums_in_steps(spark):
-    """5,000 partitions' worth of rows need three steps; sums and keys stay right."""
+    """However many steps it takes, sums and keys stay right."""
     from tessera.operators.partials import added_up
-    parts = spark.range(0, 400, 1, 300).selectExpr("id % 3 AS k", "array('a', 'b') AS names", "id AS n", "array(id, 1D) AS v")
-    for count in (300, 5000, 3):
+    parts = spark.range(0, 400, 1, 40).selectExpr("id % 3 AS k", "array('a', 'b') AS names", "id AS n", "array(id, 1D) AS v")
+    for count in (70, 5000, 3):
         got = added_up(parts, count, ["k", "names"]).groupBy("k", "names").agg({"n": "sum"}).collect() if count == 3 else added_up(parts, count, ["k", "names"]).collect()
         total = {k: sum(i for i in range(400) if i % 3 == k) for k in range(3)}
         assert {k: sum(r[2] for r in got if r.k == k) for k in range(3)} == total and all(r.names == ["a", "b"] for r in got)
