@@ -131,7 +131,7 @@ def salary_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_table(spark, data_dir, "salaries")
     p = missing_profile(s, {c: is_unparseable_decimal(c) for c in NUMERIC_TEXT})
     return p.select("column_name", "rows", "missing", F.col("extra").alias("unparseable"),
-                    (F.col("missing") / F.col("rows")).alias("missing_share"))
+                    F.try_divide("missing", "rows").alias("missing_share"))
 
 
 def segment_vs_rest(spark: SparkSession, data_dir: str, title: str = "software engineer") -> DataFrame:
@@ -140,7 +140,7 @@ def segment_vs_rest(spark: SparkSession, data_dir: str, title: str = "software e
         "segment", F.when(F.lower(str_trim("title")) == title, title).otherwise("rest"))
     g = s.groupBy("segment").agg(
         F.count("*").alias("n"), F.avg(TARGET).alias("mean_comp"), F.stddev_samp(TARGET).alias("sd_comp"),
-        (F.count_if(F.col("gender") == "Female") / F.count_if(in_set("gender", ["Male", "Female"]))).alias("female_share"))
+        F.try_divide(F.count_if(F.col("gender") == "Female"), F.count_if(in_set("gender", ["Male", "Female"]))).alias("female_share"))
     top = mode_by(s, "location", ["segment"], name="top_location")
     g = g.join(top, "segment", "left")
     se = F.sqrt(F.pow(F.first("sd_comp"), 2) / F.first("n") + F.pow(F.last("sd_comp"), 2) / F.last("n"))

@@ -83,8 +83,8 @@ def ingest_flights(spark: SparkSession, source: str, out_dir: str) -> DataFrame:
     v = validate_flights(read_with_schema(spark, source, FLIGHTS_SCHEMA))
     v.where("valid").drop("reason", "valid").write.mode("overwrite").partitionBy("month").parquet(f"{out_dir}/table")
     v.where("not valid").write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    good = spark.read.parquet(f"{out_dir}/table").withColumn("valid", F.lit(True)).withColumn("reason", F.lit(None).cast("string"))
-    bad = spark.read.parquet(f"{out_dir}/quarantine")
+    good = spark.read.schema(v.drop("reason", "valid").schema).parquet(f"{out_dir}/table").withColumn("valid", F.lit(True)).withColumn("reason", F.lit(None).cast("string"))
+    bad = spark.read.schema(v.schema).parquet(f"{out_dir}/quarantine")
     cols = [*FLIGHT_KEY, "loaded_at", "valid", "reason"]
     return good.select(*cols).unionByName(bad.select(*cols))
 
@@ -113,7 +113,7 @@ def ingest_inspections(spark: SparkSession, source: str, out_dir: str) -> DataFr
     clean.write.mode("overwrite").partitionBy("year").parquet(f"{out_dir}/table")
     parsed.where(F.col("date").isNull()).drop("date").withColumn("reason", F.lit("bad_date")) \
         .write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    return spark.read.parquet(f"{out_dir}/table").select(
+    return spark.read.schema(clean.schema).parquet(f"{out_dir}/table").select(
         "inspection_id", "inspection_date", F.col("year").cast("int"), "results", "facility_type", "has_point", "violation_count")
 
 
