@@ -115,3 +115,33 @@ def test_kmeans_ends_with_centres_at_the_means_of_their_points(spark):
     own = assign(pts, centres, ["x", "y"]).toPandas().groupby(["k", "start", "cluster"])[["x", "y"]].mean()
     end = centres.toPandas().set_index(["k", "start", "cluster"]).loc[own.index]
     assert np.allclose(own, end[["c0", "c1"]])
+
+
+def test_pairs_of_rows_meet_once_in_few_blocks(spark):
+    """Each row goes to at most 24 tasks, however many rows there are, and copies lie at distance 0."""
+    from tessera.operators import embed
+    rows = spark.range(20_000).select("id", F.array(F.col("id") % 7 + 0.5, F.lit(1.0)).alias("v"))
+
+    def met(a, b, i, j):
+        import pyarrow as pa
+        return pa.table({"n": [len(a["id"]) * (len(a["id"]) - 1) // 2 if i == j else len(a["id"]) * len(b["id"])]})
+    got = [r.n for r in embed.run_pairs(rows, "id", ["v"], met, "n long").collect()]
+    assert len(got) <= 300 and sum(got) == 20_000 * 19_999 // 2
+    x = np.random.default_rng(5).normal(100, 1, (40, 9))
+    x = np.concatenate([x, x, x + 1e-7])
+    assert np.allclose(embed.dist(x, x), embed.exact_dist(x, x), rtol=1e-9, atol=0)
+
+
+def test_choice_of_k_matches_the_saved_labels(spark, sf_tiny, tmp_path):
+    got = E.embedding_kmeans_choose_k(spark, sf_tiny, ks=range(2, 5), starts=3, labels_out=str(tmp_path / "labels")).toPandas()
+    (best,) = got[got.chosen].itertuples()
+    assert best.silhouette == got.silhouette.max() and set(got.k) == {2, 3, 4}
+    pts = E.embedding_pca_scores(spark, sf_tiny).join(spark.read.parquet(str(tmp_path / "labels")), "vec_id").toPandas()
+    x, own = pts[["pc1", "pc2"]].to_numpy(), pts.cluster.to_numpy()
+    d = np.sqrt(((x[:, None] - x[None]) ** 2).sum(-1))
+    mean = np.stack([d[:, own == c].sum(1) / ((own == c).sum() - (own == c)) for c in range(best.k)], 1)
+    a = mean[np.arange(len(x)), own]
+    b = np.where(own[:, None] == np.arange(best.k), np.inf, mean).min(1)
+    assert best.silhouette == pytest.approx(((b - a) / np.maximum(a, b)).mean(), rel=1e-8)
+    centres = np.stack([x[own == c].mean(0) for c in range(best.k)])
+    assert best.inertia == pytest.approx(((x - centres[own]) ** 2).sum(), rel=1e-8)
