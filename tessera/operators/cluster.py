@@ -1,17 +1,18 @@
 """k-means for many (k, start) runs at once, centroid distances and
 silhouettes.
 
-All runs advance together: each Lloyd step is one job that assigns every
-point to its nearest centre in every run (the centres are a small broadcast
-table) and averages the assigned points per (run, cluster). Runs stop when
+All runs advance together: each Lloyd step is one job in which every task
+assigns its points to their nearest centres in every run and returns a count
+and sums per (run, cluster). Runs stop when
 no point changes its cluster; final centres are the means of their points.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -27,6 +28,27 @@ def _nearest(cols: Sequence[str]) -> F.Column:
     return F.array_min(scored)
 
 
+def _lloyd_step(centres: dict[tuple[int, int], list], cols: Sequence[str]):
+    """Count, sums and a mark of the members for each run's clusters among a task's points."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = {}
+        for batch in batches:
+            x, marks = [batch[c].to_numpy() for c in cols], batch["__mark"].to_numpy()
+            for key, own in centres.items():
+                near = sum(np.subtract.outer(v, c) ** 2 for v, c in zip(x, np.array(own).T)).argmin(1)
+                mark = np.zeros(len(own), np.int64)
+                np.bitwise_xor.at(mark, near, marks)
+                n, sums = np.bincount(near, minlength=len(own)), [np.bincount(near, v, len(own)) for v in x]
+                old = total.get(key)
+                total[key] = (n, mark, *sums) if old is None else (old[0] + n, old[1] ^ mark, *(a + b for a, b in zip(old[2:], sums)))
+        rows = [(*key, c, *values) for key, columns in total.items() for c, values in enumerate(zip(*columns)) if values[0]]
+        if rows:
+            k, start, cluster, *rest = (np.array(c) for c in zip(*rows))
+            yield pa.RecordBatch.from_arrays([*(pa.array(c, pa.int32()) for c in (k, start, cluster)), *map(pa.array, rest)],
+                                             ["k", "start", "cluster", "n", "members", *(f"c{i}" for i in range(len(cols)))])
+    return run
+
+
 def kmeans_runs(points: DataFrame, id_col: str, cols: Sequence[str], ks: Sequence[int], starts: int = 10,
                 seed: int = 0, max_iter: int = 300) -> tuple[DataFrame, dict]:
     """Lloyd's algorithm for every k in ``ks`` and every start, run jointly.
@@ -37,25 +59,24 @@ def kmeans_runs(points: DataFrame, id_col: str, cols: Sequence[str], ks: Sequenc
     """
     spark: SparkSession = points.sparkSession
     cols = list(cols)
-    pts = points.select(id_col, *[F.col(c).cast("double").alias(c) for c in cols]).cache()
+    pts = points.select(id_col, F.xxhash64(id_col).alias("__mark"), *[F.col(c).cast("double").alias(c) for c in cols]).cache()
     runs = spark.createDataFrame([(k, s) for k in ks for s in range(starts)], "k int, start int")
     cand = pts.crossJoin(F.broadcast(runs)).withColumn("u", hash_uniform(seed, "k", "start", id_col))
     w = Window.partitionBy("k", "start").orderBy("u", id_col)
-    init = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= F.col("k")) \
+    init = cand.withColumn("r", F.row_number().over(w)).where((F.col("r") <= F.col("k")) & (F.col("r") <= max(ks))) \
         .select("k", "start", (F.col("r") - 1).cast("int").alias("cluster"), *[F.col(c).alias(f"c{i}") for i, c in enumerate(cols)])
     centres = init.collect()
     iters, members = {}, {}
+    sums = ", ".join(f"c{i} double" for i in range(len(cols)))
     active = {(r["k"], r["start"]) for r in centres}
     table = {(r["k"], r["start"], r["cluster"]): [r[f"c{i}"] for i in range(len(cols))] for r in centres}
     for it in range(1, max_iter + 1):
-        rows = [(k, s, c, *v) for (k, s, c), v in table.items() if (k, s) in active]
-        if not rows:
+        if not active:
             break
-        ctab = spark.createDataFrame(rows, "k int, start int, cluster int, " + ", ".join(f"c{i} double" for i in range(len(cols))))
-        packed = ctab.groupBy("k", "start").agg(F.collect_list(F.struct("cluster", *[f"c{i}" for i in range(len(cols))])).alias("centres"))
-        a = pts.crossJoin(F.broadcast(packed)).withColumn("near", _nearest(cols))
-        new = a.groupBy("k", "start", F.col("near.cluster").alias("cluster")).agg(*[F.avg(c).alias(f"c{i}") for i, c in enumerate(cols)],
-                                                                                      F.bit_xor(F.xxhash64(id_col)).alias("members")).collect()
+        found = pts.select("__mark", *cols).mapInArrow(_lloyd_step({run: [table[*run, c] for c in range(run[0]) if (*run, c) in table] for run in active}, cols),
+                                                       f"k int, start int, cluster int, n long, members long, {sums}")
+        new = found.groupBy("k", "start", "cluster").agg(*[(F.sum(f"c{i}") / F.sum("n")).alias(f"c{i}") for i in range(len(cols))],
+                                                         F.bit_xor("members").alias("members")).collect()
         now = {}
         for r in new:
             key = (r["k"], r["start"], r["cluster"])
