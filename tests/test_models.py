@@ -73,3 +73,29 @@ def test_partial_sums_in_steps(spark):
         assert {k: sum(r[2] for r in got if r.k == k) for k in range(3)} == total and all(r.names == ["a", "b"] for r in got)
         if count > 3:
             assert sum(r.v[0] for r in got) == sum(range(400)) and sum(r.v[1] for r in got) == 400
+
+
+def test_auc_of_many_groups_matches_single_ones(spark):
+    rows = spark.range(3000).selectExpr("id % 3 AS g", "CAST(hash(id) % 5 = 0 AS INT) AS y", "CAST(pmod(hash(id, 1), 40) AS DOUBLE) / 40 AS s")
+    one = {r.g: r.auc for r in evaluate.roc_auc(rows, "y", "s", by=["g"]).collect()}
+    for edges in ([], [0.1, 0.5, 0.525, 2.0]):
+        assert {r.g: r.auc for r in evaluate.roc_auc_of_many(rows, "y", "s", ["g"], edges).collect()} == pytest.approx(one, rel=1e-12)
+
+
+@pytest.mark.parametrize("task", ["classify", "regress"])
+def test_training_sends_one_small_row_an_epoch(spark, task, monkeypatch):
+    """More shards than tasks: the driver gets their sum, and score counts only where an AUC needs them."""
+    from tessera.operators import neural
+    rows = spark.range(900).selectExpr("id AS key", "array(id % 2, id % 3 - 1D) AS x", "CAST(id % 2 AS DOUBLE) AS y")
+    got, add = [], neural.added_up
+
+    def seen(*args, **kwargs):
+        got.append(add(*args, **kwargs))
+        return got[-1]
+    monkeypatch.setattr(neural, "added_up", seen)
+    cfg = neural.NetConfig(hidden=[4], task=task, batch_norm=False, lr=0.05)
+    _, history, epochs, _, _ = neural.train_network(rows.where("key % 5 > 0"), rows.where("key % 5 = 0"), cfg, 2, max_epochs=3,
+                                                    monitor="auc" if task == "classify" else "loss", shards=70)
+    (last,) = got[-1].collect()
+    assert epochs == 3 and last.n == 720 and last.nv == 180 and len(last.pos) == (neural.AUC_BINS if task == "classify" else 0)
+    assert history[-1]["val_loss"] < history[0]["val_loss"]
