@@ -45,6 +45,33 @@ def test_first_split_is_the_best_one():
     assert cost[int(root["feature"]), int(root["cut"])] == pytest.approx(min(cost.values()))
 
 
+@pytest.mark.parametrize("flags", [0, 2, 70])
+def test_packed_rows_give_the_tree_of_their_table(flags):
+    """However many words a row takes, and whether equal rows are merged or not."""
+    r = np.random.default_rng(4)
+    x = np.column_stack([r.integers(0, 4000, 500), r.integers(0, 3, 500), r.integers(0, 2, (500, flags))]).astype(np.uint16)
+    w = r.integers(0, 4, (500, 2)) + [[1, 0]]
+    packed = forest.Rows.of(x, 2)
+    assert all((packed.column(f) == x[:, f]).all() for f in range(2 + flags)) and len(packed.words) == (2 if flags == 70 else 1)
+    tree = forest.grow(packed, 2, w, 2, np.random.default_rng(0))
+    again = np.r_[np.arange(500), np.arange(500)]
+    apart = forest.grow(x[again], 2, np.concatenate([w - w // 2, w // 2]), 2, np.random.default_rng(0))
+    assert (tree == apart).all()
+    _, same = np.unique(x, axis=0, return_inverse=True)
+    no, yes = (np.bincount(same, w[:, k])[same] for k in (0, 1))
+    assert tree["share"][forest.descend(tree, packed)] == pytest.approx(yes / (no + yes))
+
+
+def test_equal_rows_are_scored_once(spark, tmp_path, monkeypatch):
+    """Also with a row that a sample holds more than 255 times."""
+    rows = spark.range(4000).selectExpr("id", "array(id % 3, CAST(id % 2 AS DOUBLE)) AS f", "CAST(id % 3 = 0 AS INT) AS y")
+    model = forest.fit_forest(rows, "f", "y", [0], 2, trees=4)
+    monkeypatch.setattr(forest, "scratch_path", lambda _, label: str(tmp_path / label))
+    got = forest.predict_forest(model, rows, "f", [0], "id").toPandas()
+    assert len(got) == 4000 and ((got.id % 3 == 0) == got.probability).all()
+    assert spark.read.parquet(str(tmp_path / "forest-rows" / "chunks")).agg(F.sum("n")).first()[0] == 6
+
+
 def test_samples_have_the_right_size():
     keys = np.random.default_rng(2).integers(-2 ** 63, 2 ** 63 - 1, 100_000)
     for mean in (0, 1, 25, 500):
