@@ -92,6 +92,21 @@ def test_mds_stress_laws(spark, sf_tiny, vecs):
     assert stress <= ((d - ep) ** 2)[np.triu_indices(len(z), 1)].sum()
 
 
+def test_scaling_finds_a_plane_again(spark):
+    """Points of a tilted plane, in several blocks: a start close to them ends without stress, and no distances are kept."""
+    from tessera.operators import embed
+    rng = np.random.default_rng(6)
+    xy = rng.normal(size=(700, 2))
+    z, near, far = xy @ [[0.6, 0.8, 0], [0, 0, 1]], xy + rng.normal(0, 0.05, xy.shape), rng.normal(size=xy.shape)
+    rows = spark.createDataFrame([(i, a.tolist(), [*b.tolist(), *c.tolist()]) for i, (a, b, c) in enumerate(zip(z, near, far))],
+                                 "id long, v array<double>, at array<double>")
+    places, history = embed.smacof(rows, "id", "v", "at", 2, max_iter=12)
+    got = places.toPandas().sort_values(["start", "id"])
+    assert list(got.id) == [*range(700)] * 2 and all((np.diff(h) <= 0).all() for h in history.values())
+    d, e = (np.sqrt(((p[:, None] - p) ** 2).sum(-1)) for p in (xy, got[got.start == 0][["x", "y"]].to_numpy()))
+    assert history[0][-1] < 0.05 * history[0][0] and np.abs(d - e).mean() < 0.02
+
+
 def test_label_queries_leave_missing_vectors_out(spark, odd_dir):
     """The odd tables hold vectors that are null."""
     from pyspark.sql import functions as F
