@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import forest
+from tessera.operators import classify, forest
 from tessera.plans import embeddings, health
 
 
@@ -72,6 +72,24 @@ def test_equal_rows_are_scored_once(spark, tmp_path, monkeypatch):
     assert spark.read.parquet(str(tmp_path / "forest-rows" / "chunks")).agg(F.sum("n")).first()[0] == 6
 
 
+def test_each_tree_has_a_task_of_its_own(spark):
+    """Else some tasks grow several trees while others have none."""
+    rows = spark.range(300).selectExpr("id", "array(id % 7, CAST(id % 2 AS DOUBLE)) AS f", "CAST(id % 3 = 0 AS INT) AS y")
+    model = forest.fit_forest(rows, "f", "y", [0], 2, trees=16)
+    assert model.branches.count() == model.branches.select(F.input_file_name()).distinct().count() == 16
+
+
+def test_sigmoid_fits_compute_their_scores_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for rows in batches:
+            made.add(len(rows))
+            yield rows
+    rows = spark.range(1000).selectExpr("id % 2 AS fold", "CAST(id % 3 = 0 AS INT) AS label", "CAST(id % 101 AS DOUBLE) / 50 - 1 AS s")
+    assert set(classify.platt_fit(rows.mapInPandas(count, rows.schema), "fold")) == {0, 1} and made.value == 1000
+
+
 def test_samples_have_the_right_size():
     keys = np.random.default_rng(2).integers(-2 ** 63, 2 ** 63 - 1, 100_000)
     for mean in (0, 1, 25, 500):
